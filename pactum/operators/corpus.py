@@ -113,7 +113,7 @@ def load_contracts(articles: DataFrame, corpus: str | None = "main", min_count:
     """
     arts = articles if corpus is None else in_corpus(articles, corpus)
     docs = label_titles(assemble_documents(arts)).select("filename", "text", "contract_type")
-    return keep_frequent_types(docs, min_count)
+    return keep_frequent_types(docs, min_count).select("filename", "text", "contract_type")
 
 
 def corpus_column(source_file: Column | str = "source_file") -> Column:
