@@ -165,3 +165,22 @@ def chat_completions(spark: SparkSession, data_dir: str, backend=None, max_concu
         generation.chat_messages(F.col("system_message"), F.col("user_message")).alias("messages"))
     return generation.complete(prompts, "messages", backend or ExtractiveChat(), 0.0, 500, max_concurrency) \
         .select("article_id", "para_pos", "qa_pos", "reply", "error")
+
+
+def ann_recall(spark: SparkSession, data_dir: str, n_probe: int | None = None) -> DataFrame:
+    """Recall of the approximate search against the exact one, per k and over all requests.
+
+    Both searches share one cell layout. A request's recall is the share
+    of its exact hits that the approximate search also returns; the
+    ``k = null`` row summarises every request.
+    """
+    index = index_entries(spark, data_dir)
+    cells = collection_cells(spark, index)
+    requests = read_table(spark, data_dir, "rag_requests")
+    exact = search.search(requests, index, cells, exact=True).select("request_id", "chunk_id")
+    approx = search.search(requests, index, cells, exact=False, n_probe=n_probe) \
+        .select("request_id", "chunk_id", F.lit(1).alias("found"))
+    per_request = exact.join(approx, ["request_id", "chunk_id"], "left").groupBy("request_id").agg(
+        F.count("*").cast("int").alias("k"), F.avg(F.coalesce("found", F.lit(0))).alias("recall"))
+    return per_request.rollup("k").agg(
+        F.count("*").alias("n_requests"), F.avg("recall").alias("mean_recall"), F.min("recall").alias("min_recall"))
