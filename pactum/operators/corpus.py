@@ -32,6 +32,17 @@ def paragraphs(articles: DataFrame) -> DataFrame:
                     F.col("para.context").alias("context"), F.col("para.qas").alias("qas")))
 
 
+def paragraph_contexts(articles: DataFrame) -> DataFrame:
+    """One row per paragraph with its position and context only.
+
+    Exploding ``paragraphs.context`` (an array of one field) lets the
+    Parquet scan read just the contexts, not the questions and answers.
+    """
+    return (articles
+            .select(*ARTICLE_COLS, F.posexplode(F.col("paragraphs.context")).alias("para_pos", "context"))
+            .select(*ARTICLE_COLS, F.col("para_pos").cast("int").alias("para_pos"), "context"))
+
+
 def questions(articles: DataFrame, keep_context: bool = True) -> DataFrame:
     """One row per question with its place in the file, context and answers."""
     paras = paragraphs(articles)
@@ -69,7 +80,7 @@ def assemble_documents(articles: DataFrame) -> DataFrame:
     non-null context contribute; ``n_articles`` counts contributing
     articles and ``n_paragraphs`` the joined contexts.
     """
-    paras = (paragraphs(articles.where(F.col("title").isNotNull()))
+    paras = (paragraph_contexts(articles.where(F.col("title").isNotNull()))
              .where(F.col("context").isNotNull()))
     parts = F.sort_array(F.collect_list(
         F.struct("source_file", "article_pos", "para_pos", "article_id", "context")))

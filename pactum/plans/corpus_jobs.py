@@ -89,7 +89,7 @@ def tag_clause_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def short_paragraphs(spark: SparkSession, data_dir: str, max_chars: int = MAX_CONTEXT_CHARS) -> DataFrame:
-    p = corpus.paragraphs(articles(spark, data_dir)).where(F.col("context").isNotNull())
+    p = corpus.paragraph_contexts(articles(spark, data_dir)).where(F.col("context").isNotNull())
     return (p.select("article_id", "para_pos", F.length("context").cast("int").alias("n_chars"))
             .where(F.col("n_chars") <= max_chars))
 
@@ -106,7 +106,7 @@ def label_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_titles_per_corpus(arts: DataFrame) -> DataFrame:
     """Distinct ``(corpus, filename)`` having a non-null context, typed."""
-    p = corpus.paragraphs(arts.where(F.col("title").isNotNull())).where(F.col("context").isNotNull())
+    p = corpus.paragraph_contexts(arts.where(F.col("title").isNotNull())).where(F.col("context").isNotNull())
     titles = p.select(corpus_of("source_file").alias("corpus"), F.col("title").alias("filename")).distinct()
     return corpus.label_titles(titles)
 
