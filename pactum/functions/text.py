@@ -44,10 +44,25 @@ def contains_ci(text: Column | str, keyword: str) -> Column:
     return F.lower(_col(text)).contains(keyword.lower())
 
 
-def first_keyword(text: Column | str, keywords: Sequence[str], default: str | None = None) -> Column:
-    """The first keyword, in list order, contained in ``text`` ignoring case."""
+def contains_word_ci(text: Column | str, keyword: str) -> Column:
+    """Case-insensitive test that ``keyword`` occurs as whole words."""
+    pattern = "(?<![\\p{L}\\p{N}_])\\Q" + keyword.lower() + "\\E(?![\\p{L}\\p{N}_])"
+    return F.lower(_col(text)).rlike(pattern)
+
+
+def first_keyword(text: Column | str, keywords: Sequence[str], default: str | None = None,
+                  word_boundary: bool = False) -> Column:
+    """The first keyword, in list order, contained in ``text`` ignoring case.
+
+    By default a keyword may start or end inside a word (so "sponsorship
+    agreement" names "IP Agreement"); ``word_boundary=True`` requires whole
+    words instead.
+    """
     lowered = F.lower(_col(text))
-    hits = [F.when(lowered.contains(k.lower()), F.lit(k)) for k in keywords]
+    if word_boundary:
+        hits = [F.when(contains_word_ci(text, k), F.lit(k)) for k in keywords]
+    else:
+        hits = [F.when(lowered.contains(k.lower()), F.lit(k)) for k in keywords]
     return F.coalesce(*hits, F.lit(default).cast("string"))
 
 

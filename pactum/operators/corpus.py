@@ -56,9 +56,9 @@ def questions(articles: DataFrame, keep_context: bool = True) -> DataFrame:
 
 
 def contract_type_of(title: Column | str, types: Sequence[str] = CONTRACT_TYPES,
-                     default: str = UNKNOWN_TYPE) -> Column:
+                     default: str = UNKNOWN_TYPE, word_boundary: bool = False) -> Column:
     """The first type, in list order, named anywhere in the title, ignoring case."""
-    return first_keyword(title, types, default)
+    return first_keyword(title, types, default, word_boundary)
 
 
 def clause_of(question: Column | str, clauses: Sequence[str] = CLAUSE_TYPES) -> Column:

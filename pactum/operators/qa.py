@@ -48,6 +48,20 @@ def token_offsets(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"begins": [p[0] for p in pairs], "ends": [p[1] for p in pairs]})
 
 
+def offsets_with(tokenizer):
+    """An offsets column function for a tokenizer backend.
+
+    The backend's ``offsets(texts)`` returns, per text, the code-point
+    ``(begins, ends)`` of its tokens (a subword tokenizer reports these
+    as offset mappings).
+    """
+    @F.pandas_udf(OFFSETS)
+    def offsets(texts: pd.Series) -> pd.DataFrame:
+        pairs = tokenizer().offsets(texts.tolist())
+        return pd.DataFrame({"begins": [list(p[0]) for p in pairs], "ends": [list(p[1]) for p in pairs]})
+    return offsets
+
+
 def qa_examples(questions: DataFrame, clauses: Sequence[str] = CLAUSE_TYPES) -> DataFrame:
     """Clause questions as training examples.
 
@@ -71,7 +85,7 @@ def split_examples(examples: DataFrame, fraction: float = 0.2, seed: int = 42) -
 
 
 def qa_windows(examples: DataFrame, max_length: int = 512, stride: int = 128, specials: int = 4,
-               keep: Sequence[str] = ()) -> DataFrame:
+               keep: Sequence[str] = (), tokenizer=None) -> DataFrame:
     """Overlapping context windows with answer start and end labels.
 
     The layout is ``<s> question </s></s> context </s>``: a window holds
@@ -79,11 +93,18 @@ def qa_windows(examples: DataFrame, max_length: int = 512, stride: int = 128, sp
     starts at context token ``w * (cap - stride)``. Context token ``j``
     sits at position ``q + 3 + j - first_token``. Only the first answer
     labels a window; an answer the window does not fully cover, or no
-    answer at all, gives ``(0, 0)``.
+    answer at all, gives ``(0, 0)``. ``tokenizer`` (a backend with
+    ``offsets``) replaces the white-space tokens of question and context.
     """
-    q = F.size(words("question"))
+    if tokenizer is None:
+        q = F.size(words("question"))
+        ctx_offsets = token_offsets("context")
+    else:
+        fn = offsets_with(tokenizer)
+        q = F.size(fn("question").getField("begins"))
+        ctx_offsets = fn("context")
     base = examples.where(F.col("context").isNotNull()).select(
-        "article_id", "para_pos", "qa_pos", *keep, q.alias("q"), token_offsets("context").alias("o"),
+        "article_id", "para_pos", "qa_pos", *keep, q.alias("q"), ctx_offsets.alias("o"),
         F.get("answer_starts", 0).alias("s"),
         (F.get("answer_starts", 0) + F.length(F.get("answer_texts", 0))).alias("e"))
     b, e_ = F.col("o.begins"), F.col("o.ends")

@@ -142,3 +142,55 @@ def test_chat_failures_stay_errors(spark):
 def test_model_jobs_run(spark, sf001, name):
     df = getattr(extraction_jobs, name)(spark, sf001)
     assert df.count() >= 0
+
+
+def test_word_boundary_option(spark):
+    df = spark.createDataFrame([("X-SPONSORSHIP AGREEMENT",), ("X-IP Agreement",)], "t string")
+    got = [r.c for r in df.select(corpus.contract_type_of("t", word_boundary=True).alias("c")).collect()]
+    assert got == ["Sponsorship Agreement", "IP Agreement"]
+
+
+def test_corpus_json_round_trip(spark, tmp_path):
+    import json
+
+    from pactum.sources.corpus_json import read_corpus_json
+    # A made-up two-article corpus file in the nested question-answer layout.
+    doc = {"data": [
+        {"title": "ACME-SUPPLY AGREEMENT", "paragraphs": [{
+            "context": "This agreement is governed by the laws of Delaware.",
+            "qas": [{"qa_id": "a", "question": "Highlight the parts related to Governing Law",
+                     "is_impossible": False, "answers": [{"text": "the laws of Delaware", "answer_start": 30}]},
+                    {"qa_id": "b", "question": "Highlight the parts related to Non-Compete", "answers": []}]}]},
+        {"title": "EMPTY", "paragraphs": []}]}
+    path = tmp_path / "corpus.json"
+    path.write_text(json.dumps(doc))
+    arts = read_corpus_json(spark, str(path)).orderBy("article_pos").collect()
+    assert [a.article_pos for a in arts] == [0, 1]
+    assert arts[0].title == "ACME-SUPPLY AGREEMENT" and arts[1].paragraphs == []
+    qs = corpus.questions(read_corpus_json(spark, str(path))).orderBy("qa_pos").collect()
+    assert [q.qa_id for q in qs] == ["a", "b"] and qs[1].is_impossible is None
+    assert qs[0].answers[0].answer_start == 30
+    lines = tmp_path / "lines"
+    lines.mkdir()
+    (lines / "part.json").write_text("\n".join(json.dumps(a) for a in doc["data"]))
+    by_line = read_corpus_json(spark, str(lines), one_article_per_line=True).orderBy("article_pos").collect()
+    assert [a.title for a in by_line] == ["ACME-SUPPLY AGREEMENT", "EMPTY"]
+
+
+class WordOffsets:
+    """Tokenizer backend reporting white-space token offsets."""
+
+    def __call__(self):
+        return self
+
+    def offsets(self, texts):
+        return [qa.token_offsets_of(t) for t in texts]
+
+
+def test_windows_take_a_tokenizer(spark):
+    df = spark.createDataFrame([(1, 0, 0, "q", "aa bb cc dd", ["bb cc"], [3])],
+                               "article_id long, para_pos int, qa_pos int, question string, context string, "
+                               "answer_texts array<string>, answer_starts array<int>")
+    a = qa.qa_windows(df, max_length=7, stride=1).collect()
+    b = qa.qa_windows(df, max_length=7, stride=1, tokenizer=WordOffsets()).collect()
+    assert a == b
