@@ -106,3 +106,32 @@ def test_answers_keep_sources_in_rank_order(spark, sf001):
     for r in rows:
         assert r.sources == [f for _, f in sorted(expect.get(r.request_id, []))]
         assert r.error is None
+
+
+def test_exact_search_equals_brute_force_with_ties(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(40, 8)).astype(np.float32)
+    vectors = np.concatenate([base, base[:10], base[:5]])  # repeated vectors force distance ties
+    index = spark.createDataFrame(
+        [(f"c{i:03d}", f"f{i % 7}", f"T{i % 3}", "text", [float(x) for x in v]) for i, v in enumerate(vectors)],
+        "chunk_id string, filename string, contract_type string, text string, embedding array<float>")
+    queries = rng.normal(size=(30, 8)).astype(np.float32)
+    reqs = [(i, None if i % 5 == 0 else [1, 3, 7, 60, 0, -1][i % 6], [float(x) for x in q]) for i, q in enumerate(queries)]
+    reqs += [(100, 5, None), (101, 5, [0.0] * 4), (102, 2, [float(x) for x in base[3]])]
+    reqs += [reqs[1]]  # a repeated delivery
+    requests = spark.createDataFrame(reqs, "request_id long, n_results int, query_embedding array<float>")
+    cells = search.build_cells(spark, index)
+    got = {}
+    for r in search.search(requests, index, cells, exact=True).collect():
+        got.setdefault(r.request_id, []).append((r.rank, r.chunk_id, round(r.distance, 9)))
+    ids = [f"c{i:03d}" for i in range(len(vectors))]
+    expected = {}
+    for rid, n, q in reqs:
+        k = 5 if n is None else n
+        if k <= 0 or q is None or len(q) != 8:
+            continue
+        qd = np.array(q, dtype=np.float64)
+        d = [sum((qd[j] - float(v[j])) ** 2 for j in range(8)) for v in vectors]
+        order = sorted(range(len(vectors)), key=lambda i: (d[i], ids[i]))[:k]
+        expected[rid] = [(rank + 1, ids[i], round(d[i], 9)) for rank, i in enumerate(order)]
+    assert {k: sorted(v) for k, v in got.items()} == expected
