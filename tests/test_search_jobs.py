@@ -108,7 +108,8 @@ def test_answers_keep_sources_in_rank_order(spark, sf001):
         assert r.error is None
 
 
-def test_exact_search_equals_brute_force_with_ties(spark):
+@pytest.mark.parametrize("queries_per_group", [4096, 3])
+def test_exact_search_equals_brute_force_with_ties(spark, queries_per_group):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 8)).astype(np.float32)
     vectors = np.concatenate([base, base[:10], base[:5]])  # repeated vectors force distance ties
@@ -122,7 +123,7 @@ def test_exact_search_equals_brute_force_with_ties(spark):
     requests = spark.createDataFrame(reqs, "request_id long, n_results int, query_embedding array<float>")
     cells = search.build_cells(spark, index)
     got = {}
-    for r in search.search(requests, index, cells, exact=True).collect():
+    for r in search.search(requests, index, cells, exact=True, queries_per_group=queries_per_group).collect():
         got.setdefault(r.request_id, []).append((r.rank, r.chunk_id, round(r.distance, 9)))
     ids = [f"c{i:03d}" for i in range(len(vectors))]
     expected = {}
