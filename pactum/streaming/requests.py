@@ -69,7 +69,7 @@ def start_answer_requests(stream: DataFrame, index: DataFrame, cells: search.Cel
     firsts = stream.dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        hits = search.search(batch, index, cells, exact=True)
+        hits = search.search(batch, index, cells, exact=True, persist=False)
         hits.select("request_id", "rank", "chunk_id", "filename", "contract_type", "distance") \
             .write.mode("overwrite").parquet(f"{out_dir}/hits/batch_id={batch_id}")
 
