@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -57,3 +57,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def set_checkpoint_dir(spark: SparkSession) -> None:
     """Point RDD/DataFrame ``checkpoint()`` at the shared checkpoint root."""
     spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/rdd-checkpoints")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate table feeds several branches of a job; a
+    reliable checkpoint survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        set_checkpoint_dir(spark)
+    return df.checkpoint(eager=True)
