@@ -18,7 +18,7 @@ def test_chunk_windows(spark, n, expected):
 
 def test_chunk_rejects_bad_overlap():
     with pytest.raises(ValueError):
-        chunking.chunk_array("text", 500, 500)
+        chunking.chunk_array("words", 500, 500)
 
 
 def test_unicode_white_space(spark):
