@@ -103,10 +103,15 @@ def qa_windows(examples: DataFrame, max_length: int = 512, stride: int = 128, sp
         fn = offsets_with(tokenizer)
         q = F.size(fn("question").getField("begins"))
         ctx_offsets = fn("context")
-    base = examples.where(F.col("context").isNotNull()).select(
-        "article_id", "para_pos", "qa_pos", *keep, q.alias("q"), ctx_offsets.alias("o"),
+    with_ctx = examples.where(F.col("context").isNotNull())
+    # A paragraph carries many questions: tokenise each context once and join the offsets back.
+    offsets = with_ctx.select("article_id", "para_pos", "context").dropDuplicates(["article_id", "para_pos"]) \
+        .select("article_id", "para_pos", ctx_offsets.alias("o"))
+    base = with_ctx.select(
+        "article_id", "para_pos", "qa_pos", *keep, q.alias("q"),
         F.get("answer_starts", 0).alias("s"),
-        (F.get("answer_starts", 0) + F.length(F.get("answer_texts", 0))).alias("e"))
+        (F.get("answer_starts", 0) + F.length(F.get("answer_texts", 0))).alias("e")) \
+        .join(offsets, ["article_id", "para_pos"])
     b, e_ = F.col("o.begins"), F.col("o.ends")
     n = F.size(b)
     cap = F.lit(max_length - specials) - F.col("q")
