@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import Column, DataFrame
@@ -62,6 +63,48 @@ def offsets_with(tokenizer):
     return offsets
 
 
+LOCATED = T.StructType([
+    T.StructField("begins", T.ArrayType(T.IntegerType())),
+    T.StructField("ends", T.ArrayType(T.IntegerType())),
+    T.StructField("h_qa", T.ArrayType(T.IntegerType())),
+    T.StructField("h_ks", T.ArrayType(T.IntegerType())),
+    T.StructField("h_ke", T.ArrayType(T.IntegerType())),
+])
+
+
+def locate_answers(offsets_of):
+    """Tokenise a paragraph once and place each of its questions' answers.
+
+    For answer start ``s`` and end ``e`` it returns ``ks``, the last token
+    with ``begin <= s``, and ``ke``, the first token with ``end >= e``
+    (binary searches), so per-window labels need no scan of the tokens.
+    """
+    @F.pandas_udf(LOCATED)
+    def locate(texts: pd.Series, qa: pd.Series, starts: pd.Series, stops: pd.Series) -> pd.DataFrame:
+        out = {"begins": [], "ends": [], "h_qa": [], "h_ks": [], "h_ke": []}
+        for (b, e), qas, ss, es in zip(offsets_of(texts.tolist()), qa, starts, stops):
+            b_arr, e_arr = np.asarray(b, dtype=np.int64), np.asarray(e, dtype=np.int64)
+            ks, ke = [], []
+            for s0, e0 in zip(ss, es):
+                if s0 is None or e0 is None or pd.isna(s0) or pd.isna(e0):
+                    ks.append(-1)
+                    ke.append(-1)
+                else:
+                    ks.append(int(np.searchsorted(b_arr, s0, side="right")) - 1)
+                    ke.append(int(np.searchsorted(e_arr, e0, side="left")))
+            out["begins"].append(list(b))
+            out["ends"].append(list(e))
+            out["h_qa"].append([int(x) for x in qas])
+            out["h_ks"].append(ks)
+            out["h_ke"].append(ke)
+        return pd.DataFrame(out)
+    return locate
+
+
+def _whitespace_offsets(texts):
+    return [token_offsets_of(t) for t in texts]
+
+
 def qa_examples(questions: DataFrame, clauses: Sequence[str] = CLAUSE_TYPES) -> DataFrame:
     """Clause questions as training examples.
 
@@ -98,28 +141,34 @@ def qa_windows(examples: DataFrame, max_length: int = 512, stride: int = 128, sp
     """
     if tokenizer is None:
         q = F.size(words("question"))
-        ctx_offsets = token_offsets("context")
+        offsets_of = _whitespace_offsets
     else:
-        fn = offsets_with(tokenizer)
-        q = F.size(fn("question").getField("begins"))
-        ctx_offsets = fn("context")
+        q = F.size(offsets_with(tokenizer)("question").getField("begins"))
+
+        def offsets_of(texts):
+            return tokenizer().offsets(texts)
     with_ctx = examples.where(F.col("context").isNotNull())
-    # A paragraph carries many questions: tokenise each context once and join the offsets back.
-    offsets = with_ctx.select("article_id", "para_pos", "context").dropDuplicates(["article_id", "para_pos"]) \
-        .select("article_id", "para_pos", ctx_offsets.alias("o"))
-    base = with_ctx.select(
+    rows = with_ctx.select(
         "article_id", "para_pos", "qa_pos", *keep, q.alias("q"),
         F.get("answer_starts", 0).alias("s"),
-        (F.get("answer_starts", 0) + F.length(F.get("answer_texts", 0))).alias("e")) \
-        .join(offsets, ["article_id", "para_pos"])
+        (F.get("answer_starts", 0) + F.length(F.get("answer_texts", 0))).alias("e"))
+    # A paragraph carries many questions: tokenise each context once, place all its answers there.
+    per_para = rows.groupBy("article_id", "para_pos").agg(
+        F.collect_list(F.struct("qa_pos", "s", "e")).alias("qs"))
+    paras = with_ctx.select("article_id", "para_pos", "context").dropDuplicates(["article_id", "para_pos"]) \
+        .join(per_para, ["article_id", "para_pos"])
+    located = paras.select("article_id", "para_pos", locate_answers(offsets_of)(
+        "context", F.col("qs.qa_pos"), F.col("qs.s"), F.col("qs.e")).alias("o"))
+    base = rows.join(located, ["article_id", "para_pos"])
     b, e_ = F.col("o.begins"), F.col("o.ends")
     n = F.size(b)
     cap = F.lit(max_length - specials) - F.col("q")
     step = cap - stride
     n_windows = F.lit(1) + F.greatest(F.lit(0), F.ceil((n - cap) / step).cast("int"))
     s, e = F.col("s"), F.col("e")
-    ks = F.size(F.filter(b, lambda x: x <= s)) - 1
-    ke = F.size(F.filter(e_, lambda x: x < e))
+    slot = F.array_position(F.col("o.h_qa"), F.col("qa_pos")).cast("int")
+    ks = F.element_at(F.col("o.h_ks"), slot)
+    ke = F.element_at(F.col("o.h_ke"), slot)
     prepared = base.where(step > 0).select(
         "article_id", "para_pos", "qa_pos", *keep, "q", "o", "s", "e",
         cap.alias("cap"), step.alias("step"), n_windows.alias("nw"), ks.alias("ks"), ke.alias("ke"))
