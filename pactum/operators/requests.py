@@ -44,11 +44,16 @@ def late_requests(requests: DataFrame, max_delay_seconds: int = 3600) -> DataFra
 def daily_distinct_questions(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact requests and HyperLogLog++ distinct questions per UTC day.
 
+    Repeated deliveries are dropped first (they are copies), so the exact
+    request count is a plain count in the same pass as the sketch.
+
     The sketch's relative standard deviation ``rsd`` keeps the estimate
     well inside 5% of the exact count, and its state is a few kilobytes per
     day whatever the number of requests.
     """
-    normed = with_norm(requests).where(F.col("norm").isNotNull() & (F.col("norm") != ""))
+    normed = with_norm(distinct_requests(requests)).where(F.col("norm").isNotNull() & (F.col("norm") != ""))
+    # Copies share their id, so after de-duplication a plain count is exact; mixing an exact
+    # distinct count with the sketch would make Spark keep one sketch per request id.
     return normed.groupBy(F.to_date("asked_at").alias("asked_day")).agg(
-        F.count_distinct("request_id").alias("n_requests"),
+        F.count("*").alias("n_requests"),
         F.approx_count_distinct("norm", rsd).alias("distinct_questions"))
