@@ -45,9 +45,9 @@ def load_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = out_dir or run_dir(spark, "load_contracts")
     arts = corpus.in_corpus(articles(spark, data_dir), "main")
-    corpus.untitled_articles(arts).write.mode("overwrite").parquet(f"{out}/quarantine")
+    corpus.untitled_articles(arts).write.mode("errorifexists").parquet(f"{out}/quarantine")
     contracts = corpus.load_contracts(arts, None, min_count)
-    contracts.write.mode("overwrite").parquet(f"{out}/contracts")
+    contracts.write.mode("errorifexists").parquet(f"{out}/contracts")
     return spark.read.parquet(f"{out}/contracts")
 
 
@@ -217,7 +217,7 @@ def corpus_problems(arts: DataFrame) -> DataFrame:
 def validate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every format break of the corpus, written to a quarantine table."""
     out = out_dir or run_dir(spark, "validate_corpus")
-    corpus_problems(articles(spark, data_dir)).write.mode("overwrite").parquet(f"{out}/quarantine")
+    corpus_problems(articles(spark, data_dir)).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -95,12 +95,12 @@ def answer_requests_with_sources(spark: SparkSession, data_dir: str, backend=Non
     out = out_dir or run_dir(spark, "answer_requests")
     hits = search_requests(spark, data_dir)
     hits_path = f"{out}/hits"
-    hits.write.mode("overwrite").parquet(hits_path)
+    hits.write.mode("errorifexists").parquet(hits_path)
     hits = spark.read.parquet(hits_path)
     prompts = _prompts(spark, data_dir, hits).select(
         "request_id", generation.chat_messages(F.col("system_message"), F.col("user_message")).alias("messages"))
     replies = generation.complete(prompts, "messages", backend, 0.0, 500, max_concurrency)
-    replies.select("request_id", F.col("reply").alias("answer"), "error").write.mode("overwrite") \
+    replies.select("request_id", F.col("reply").alias("answer"), "error").write.mode("errorifexists") \
         .parquet(f"{out}/replies")
     stored = spark.read.parquet(f"{out}/replies")
     sources = hits.groupBy("request_id").agg(
