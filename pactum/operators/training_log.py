@@ -6,7 +6,7 @@ A resumed run logs an epoch again with later timestamps, so the value of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 METRICS = ["loss", "eval_loss", "eval_accuracy", "eval_macro_f1"]
@@ -59,11 +59,16 @@ def curves(log: DataFrame) -> DataFrame:
 
 
 def resumed(log: DataFrame) -> DataFrame:
-    """Runs that logged an epoch more than once, and when they resumed."""
+    """Runs that logged an epoch more than once, and when they resumed.
+
+    A pair's first row is a partial ``min`` over ``(logged_at, log_id)``;
+    the later rows are found by joining back, so no pair is sorted whole.
+    """
     rows = log.dropDuplicates(["log_id"])
-    pair = Window.partitionBy("run_id", "epoch", "metric").orderBy("logged_at", "log_id")
-    ranked = rows.select("run_id", "epoch", "logged_at", F.row_number().over(pair).alias("rn"))
-    later = ranked.where(F.col("rn") > 1).groupBy("run_id").agg(
+    pair = ["run_id", "epoch", "metric"]
+    firsts = rows.groupBy(*pair).agg(F.min(F.struct("logged_at", "log_id")).alias("f"), F.count("*").alias("n"))
+    later = rows.join(firsts.where(F.col("n") > 1), pair).where(F.col("log_id") != F.col("f.log_id"))
+    repeated = later.groupBy("run_id").agg(
         F.array_sort(F.collect_set("epoch")).alias("repeated_epochs"), F.min("logged_at").alias("resumed_at"))
     runs = rows.groupBy("run_id").agg(F.max("model").alias("model"), F.max("epoch").alias("last_epoch"))
-    return later.join(runs, "run_id").select("run_id", "model", "repeated_epochs", "last_epoch", "resumed_at")
+    return repeated.join(runs, "run_id").select("run_id", "model", "repeated_epochs", "last_epoch", "resumed_at")

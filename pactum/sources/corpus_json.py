@@ -33,9 +33,16 @@ def read_corpus_json(spark: SparkSession, path: str, one_article_per_line: bool
         rows = raw.select(F.col("_metadata.file_path").alias("source_file"),
                           F.col("_metadata.file_block_start").alias("_block"),
                           F.monotonically_increasing_id().alias("_order"), "title", "paragraphs")
-        # Within one split rows keep file order, and splits order by their offset.
-        pos = F.row_number().over(Window.partitionBy("source_file").orderBy("_block", "_order")) - 1
-        return rows.select(
+        # Within one split rows keep file order, and splits order by their offset: a row's
+        # position is its index in its split plus the rows of the file's earlier splits,
+        # so no file is ever sorted in one task.
+        local = F.row_number().over(Window.partitionBy("source_file", "_block").orderBy("_order")) - 1
+        counts = rows.groupBy("source_file", "_block").agg(F.count("*").alias("_n"))
+        earlier = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = counts.select("source_file", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+        placed = rows.withColumn("_local", local).join(offsets, ["source_file", "_block"])
+        pos = F.col("_off") + F.col("_local")
+        return placed.select(
             F.xxhash64("source_file", pos).alias("article_id"), "source_file",
             pos.cast("int").alias("article_pos"), "title", "paragraphs")
     raw = (spark.read.schema(CORPUS_FILE).option("multiLine", True).option("mode", "FAILFAST")
