@@ -22,6 +22,7 @@ EXTRACTION_SYSTEM_MESSAGE = (
 
 
 def articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The corpus article rows of ``data_dir``, read with their declared schema."""
     return read_table(spark, data_dir, "corpus_articles")
 
 
@@ -52,6 +53,7 @@ def load_contracts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def chunk_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping 500-word chunks (every 450 words) of the loaded main-corpus contracts, with ids."""
     return chunking.chunk_contracts(main_contracts(spark, data_dir))
 
 
@@ -61,6 +63,7 @@ def contracts_and_chunks_per_type(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def flatten_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per question of every paragraph, with its place in the file and its answers as two lists."""
     q = corpus.questions(articles(spark, data_dir), keep_context=False)
     empty_s = F.array().cast("array<string>")
     empty_i = F.array().cast("array<int>")
@@ -72,6 +75,7 @@ def flatten_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's reference answer: its first listed answer, or NOT FOUND when it lists none."""
     q = corpus.questions(articles(spark, data_dir), keep_context=False)
     return q.select("article_id", "para_pos", "qa_pos", "qa_id",
                     corpus.gold_answer("answers").alias("gold"))
@@ -84,21 +88,25 @@ def tagged_questions(arts: DataFrame, keep_context: bool = False) -> DataFrame:
 
 
 def tag_clause_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions tagged with the first clause type their text names; untagged questions are dropped."""
     return tagged_questions(articles(spark, data_dir)).select(
         "article_id", "para_pos", "qa_pos", "qa_id", "question", "clause")
 
 
 def short_paragraphs(spark: SparkSession, data_dir: str, max_chars: int = MAX_CONTEXT_CHARS) -> DataFrame:
+    """Paragraphs short enough (at most ``max_chars`` code points) to send whole to an extractor."""
     p = corpus.paragraph_contexts(articles(spark, data_dir)).where(F.col("context").isNotNull())
     return (p.select("article_id", "para_pos", F.length("context").cast("int").alias("n_chars"))
             .where(F.col("n_chars") <= max_chars))
 
 
 def assemble_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title's contexts, across articles and files, joined into one document in file order."""
     return corpus.assemble_documents(articles(spark, data_dir))
 
 
 def label_contract_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contract type of every distinct title, by the ordered keyword rule."""
     titles = articles(spark, data_dir).where(F.col("title").isNotNull()).select(
         F.col("title").alias("filename")).distinct()
     return corpus.label_titles(titles)
@@ -112,6 +120,7 @@ def typed_titles_per_corpus(arts: DataFrame) -> DataFrame:
 
 
 def type_counts_of(arts: DataFrame, min_count: int = MIN_TYPE_COUNT) -> DataFrame:
+    """Contracts per type in each corpus, and whether the loader keeps the type there."""
     counts = typed_titles_per_corpus(arts).groupBy("corpus", "contract_type").agg(
         F.count("*").alias("n_contracts"))
     return counts.withColumn(
@@ -124,6 +133,7 @@ def type_counts(spark: SparkSession, data_dir: str, min_count: int = MIN_TYPE_CO
 
 
 def corpus_summary(spark: SparkSession, data_dir: str, min_count: int = MIN_TYPE_COUNT) -> DataFrame:
+    """Per corpus: articles, titles, paragraphs, questions, answered questions and loaded contracts and types."""
     arts = articles(spark, data_dir)
     paras = F.coalesce(F.col("paragraphs"), F.array())
     n_q = F.aggregate(paras, F.lit(0).cast("long"),
@@ -179,6 +189,7 @@ def offset_mismatch(context: str = "context", start: str = "answer_start", text:
 
 
 def answer_offset_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers whose stored offset does not point at their text, with the text's first real position."""
     a = _answers(articles(spark, data_dir)).where(
         F.col("context").isNotNull() & F.col("answer_text").isNotNull())
     return (a.where(offset_mismatch())
@@ -222,6 +233,7 @@ def validate_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def clause_coverage_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions and answered questions per contract type and clause type, over both corpora."""
     arts = articles(spark, data_dir).where(F.col("title").isNotNull())
     q = tagged_questions(arts).withColumn("contract_type", corpus.contract_type_of("title"))
     answered = (F.coalesce(F.size("answers"), F.lit(0)) > 0).cast("long")
@@ -270,6 +282,7 @@ def evaluation_pairs(arts: DataFrame, max_articles: int | None = MAX_EVAL_ARTICL
 
 
 def select_evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clause evaluation pairs: tagged questions of the first 20 main articles with short contexts."""
     return evaluation_pairs(articles(spark, data_dir))
 
 
@@ -280,5 +293,6 @@ def extraction_prompt_messages(pairs: DataFrame, system_message: str = EXTRACTIO
 
 
 def extraction_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chat messages asking a model to quote each evaluation pair's clause from its context."""
     return extraction_prompt_messages(select_evaluation_pairs(spark, data_dir)).select(
         "article_id", "para_pos", "qa_pos", "clause", "system_message", "user_message")

@@ -18,6 +18,7 @@ HIT_COLUMNS = ["request_id", "rank", "chunk_id", "filename", "contract_type", "d
 
 
 def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored search collection of ``data_dir``."""
     return read_table(spark, data_dir, "index_entries")
 
 
@@ -52,6 +53,7 @@ def ann_search(spark: SparkSession, data_dir: str, n_probe: int | None = None) -
 
 
 def hits_per_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, requests reached and first-ranked hits per contract type of the exact search."""
     hits = search_requests(spark, data_dir)
     return hits.groupBy("contract_type").agg(
         F.count("*").alias("n_hits"), F.count_distinct("request_id").alias("n_requests"),
@@ -70,6 +72,7 @@ def _contexts(spark: SparkSession, data_dir: str, hits: DataFrame | None = None)
 
 
 def rag_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's cited excerpt block: its hits' contracts and text in rank order."""
     return _contexts(spark, data_dir).select("request_id", "context", "n_sources")
 
 
@@ -80,6 +83,7 @@ def _prompts(spark: SparkSession, data_dir: str, hits: DataFrame | None = None)
 
 
 def rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chat messages asking a model to answer each request only from its cited excerpts."""
     return _prompts(spark, data_dir)
 
 
@@ -111,6 +115,7 @@ def answer_requests_with_sources(spark: SparkSession, data_dir: str, backend=Non
 
 
 def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored chunks that are gone or changed, and current chunks the collection lacks."""
     stored = index_entries(spark, data_dir).select(
         "chunk_id", F.col("filename").alias("s_file"), F.col("contract_type").alias("s_type"),
         F.col("text").alias("s_text"))
