@@ -194,3 +194,16 @@ def test_windows_take_a_tokenizer(spark):
     a = qa.qa_windows(df, max_length=7, stride=1).collect()
     b = qa.qa_windows(df, max_length=7, stride=1, tokenizer=WordOffsets()).collect()
     assert a == b
+
+
+@pytest.mark.parametrize("size, overlap, min_chars", [(500, 50, 50), (10, 2, 15), (4, 3, 50)])
+def test_chunk_count_matches_built_chunks(spark, size, overlap, min_chars):
+    # Made-up texts: word counts around the window edges, short and long words.
+    texts = [" ".join(["w"] * n) for n in (0, 1, 10, 11, 24, 25, 26, 449, 450, 451, 460, 475, 476, 900, 925)]
+    texts += ["ab " * 30, "a b c", "longword " * 3 + "x"]
+    df = spark.createDataFrame([(f"f{i}", t, "T") for i, t in enumerate(texts)],
+                               "filename string, text string, contract_type string")
+    words_df = chunking.with_words(df)
+    got = words_df.select("filename", chunking.count_kept_chunks(chunking.WORDS, size, overlap, min_chars).alias("n"))
+    built = words_df.select("filename", F.size(chunking.kept_chunks(chunking.WORDS, size, overlap, min_chars)).alias("n"))
+    assert sorted(got.collect()) == sorted(built.collect())
