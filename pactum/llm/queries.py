@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pactum.llm.secret_scan import scan_secrets
+from pactum.llm.token_codes import token_corpus
 from pactum.sources.tables import read_table
 
 
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials left in the texts of ``documents``, to be removed before training."""
     return scan_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``documents`` as token files with direct access to every token, ready for a training loader."""
+    return token_corpus(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
