@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactum.llm.personal_data import find_personal_data
 from pactum.llm.secret_scan import scan_secrets
 from pactum.llm.token_codes import token_corpus
+from pactum.llm.warc import archive_pages
 from pactum.sources.tables import read_table
 
 
@@ -19,3 +21,13 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``documents`` as token files with direct access to every token, ready for a training loader."""
     return token_corpus(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def web_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``pages`` as seekable web archives that store equal pages once, checked by reading them back."""
+    return archive_pages(read_table(spark, sf_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal identifiers in the texts of ``documents``, to be masked before training."""
+    return find_personal_data(read_table(spark, sf_dir, "documents"))

@@ -5,6 +5,9 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from pactum.session import run_dir
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -34,3 +37,24 @@ def read_range(path: str, start: int = 0, size: int | None = None) -> bytes:
     store, inner = file_system(path)
     with store.open_input_file(inner) as f:
         return f.read_at((f.size() - start) if size is None else size, start)
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared checkpoint folder and read from there.
+
+    Cuts the lineage of a table that feeds several steps: lost executors
+    repeat reads, not the work, and the table's size is known to the planner.
+    """
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def spread(files: DataFrame) -> DataFrame:
+    """A list of files or file parts, dealt out over the cluster's tasks.
+
+    The rows are few bytes but much work each, so the number of tasks is
+    given: adaptive execution would leave them all to one.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(1, min(files.count(), 8 * cores)))
