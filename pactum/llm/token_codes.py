@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pactum.llm.arrays import ends, slices
 from pactum.llm.encoding import word_encoder
-from pactum.llm.storage import read_range, write_new
+from pactum.llm.storage import read_range, spread, write_new
 from pactum.session import run_dir
 
 MAGIC = b"DACT"
@@ -197,7 +197,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_token_summaries(files: DataFrame) -> DataFrame:
     """What the files hold, one row per document: its place in the whole corpus, size and checksum."""
-    return files.repartition("path").select("path", "start").mapInArrow(
+    return spread(files.select("path", "start")).mapInArrow(
         _summaries, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
