@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactum.llm.near_duplicates import duplicate_classes
 from pactum.llm.personal_data import find_personal_data
 from pactum.llm.secret_scan import scan_secrets
 from pactum.llm.token_codes import token_corpus
@@ -31,3 +32,8 @@ def web_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal identifiers in the texts of ``documents``, to be masked before training."""
     return find_personal_data(read_table(spark, sf_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate class of every document, of which training should see one member."""
+    return duplicate_classes(read_table(spark, sf_dir, "documents"))
