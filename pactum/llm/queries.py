@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pactum.llm.decontamination import benchmark_leaks
 from pactum.llm.near_duplicates import duplicate_classes
 from pactum.llm.personal_data import find_personal_data
 from pactum.llm.secret_scan import scan_secrets
@@ -37,3 +38,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document, of which training should see one member."""
     return duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ``benchmark`` items that ``documents`` contain, which would spoil an evaluation."""
+    return benchmark_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
