@@ -5,10 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pactum.llm.decontamination import benchmark_leaks
 from pactum.llm.near_duplicates import duplicate_classes
 from pactum.llm.personal_data import find_personal_data
+from pactum.llm.quality import MIN_SCORE, held_out, score_documents, train_quality_model
 from pactum.llm.secret_scan import scan_secrets
 from pactum.llm.token_codes import token_corpus
 from pactum.llm.warc import archive_pages
@@ -43,3 +45,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ``benchmark`` items that ``documents`` contain, which would spoil an evaluation."""
     return benchmark_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quality score for every document, learnt from the ``labels`` that aren't held out for measuring it."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
+    return score_documents(docs, model).select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
