@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pactum.llm.decontamination import benchmark_leaks
 from pactum.llm.near_duplicates import duplicate_classes
+from pactum.llm.packing import pack_documents
 from pactum.llm.personal_data import find_personal_data
 from pactum.llm.quality import MIN_SCORE, held_out, score_documents, train_quality_model
 from pactum.llm.secret_scan import scan_secrets
@@ -17,6 +18,11 @@ from pactum.llm.warc import archive_pages
 from pactum.sources.tables import read_table
 
 
+def tokenizer_path() -> str:
+    """The vocabulary that these jobs count and write tokens with, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Credentials left in the texts of ``documents``, to be removed before training."""
     return scan_secrets(read_table(spark, sf_dir, "documents"))
@@ -24,7 +30,7 @@ def find_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``documents`` as token files with direct access to every token, ready for a training loader."""
-    return token_corpus(read_table(spark, sf_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return token_corpus(read_table(spark, sf_dir, "documents"), tokenizer_path())
 
 
 def web_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -53,3 +59,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
     return score_documents(docs, model).select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= MIN_SCORE).cast("int").alias("predicted"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``documents`` packed into training sequences that mix sources and hold no text twice."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), with_text=False)
