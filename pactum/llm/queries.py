@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pactum.llm.conversations import maximal_conversations
 from pactum.llm.decontamination import benchmark_leaks
 from pactum.llm.near_duplicates import duplicate_classes
+from pactum.llm.nearest import nearest
 from pactum.llm.packing import pack_documents
 from pactum.llm.personal_data import find_personal_data
 from pactum.llm.quality import MIN_SCORE, held_out, score_documents, train_quality_model
@@ -64,3 +66,13 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``documents`` packed into training sequences that mix sources and hold no text twice."""
     return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), with_text=False)
+
+
+def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The logged ``conversations`` as training texts, each without its earlier snapshots."""
+    return maximal_conversations(read_table(spark, sf_dir, "conversations"))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty nearest rows of ``embeddings`` for every row whose id is divisible by twenty."""
+    return nearest(read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
