@@ -16,10 +16,10 @@ long texts cost little more than one draw per shingle.
 **Search.** Each text is one node, however many copies it has. Texts that
 agree on all registers of a band share a bucket. In every bucket the best
 connected text is the hub that all others are compared with, so groups of any
-size cost one comparison per member. What stays apart is searched again:
-members of different classes whose signatures look alike are compared, the
-most alike first, until no candidate is left. Every link is confirmed on the
-texts' shingles.
+size cost one comparison per member. Buckets that still hold several classes
+are searched in full, in blocks of bounded size: members of different classes
+whose signatures look alike are compared, the most alike first, until they
+are linked or none is left. Every link is confirmed on the texts' shingles.
 """
 
 from __future__ import annotations
@@ -44,8 +44,6 @@ REGISTERS = BANDS * ROWS
 LOOKS_ALIKE = 0.62
 # Members of one bucket that a task compares with each other.
 BLOCK = 2048
-# Candidates a text gets per other class in the first repeated search; eight times more in each next.
-FIRST_CANDIDATES = 8
 
 _BAND_COLUMNS = [f"band{i}" for i in range(BANDS)]
 _HASH_BITS = np.uint64(44)
@@ -114,27 +112,39 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text1", "text2", "n_words", *_BAND_COLUMNS])
 
 
+def bags(keys: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+    """Each text's bag as a sorted set of 32-bit numbers: a repeated shingle has one for every occurrence."""
+    out = []
+    for a, b in zip(starts, starts[1:]):
+        own = np.sort(keys[a:b])
+        new = np.concatenate([[True], own[1:] != own[:-1]]) if len(own) else np.zeros(0, bool)
+        first = np.flatnonzero(new)
+        occurrence = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own))))
+        out.append(np.unique((mixed(own + occurrence.astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)))
+    return out
+
+
 def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted shingles of each text, as bytes."""
     for batch in slices(batches, max_bytes=8 << 20):
-        keys, starts = shingle_hashes(*word_hashes(batch.column(1)))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([np.sort(keys[a:b]).tobytes() for a, b in zip(starts, starts[1:])], pa.binary())],
-            names=["node", "body"])
+        found = bags(*shingle_hashes(*word_hashes(batch.column(1))))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], names=["node", "body"])
 
 
 def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
-    """Weighted Jaccard similarity of two sorted bags; empty bags equal each other."""
-    values, counts = np.unique(a, return_counts=True)
-    left, right = np.searchsorted(b, values), np.searchsorted(b, values, "right")
-    shared = int(np.minimum(counts, right - left).sum())
-    return shared / (len(a) + len(b) - shared) if len(a) or len(b) else 1.0
+    """Weighted Jaccard similarity of two bags; empty bags equal each other."""
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int(np.count_nonzero(both[1:] == both[:-1]))
+    return shared / (len(both) - shared) if len(both) else 1.0
+
+
+def _body(value: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), np.uint32)
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        near = [bag_similarity(np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)) >= SIMILARITY
-                for x, y in zip(batch.column(2), batch.column(3), strict=True)]
+        near = [bag_similarity(_body(x), _body(y)) >= SIMILARITY for x, y in zip(batch.column(2), batch.column(3), strict=True)]
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
@@ -162,31 +172,26 @@ def _with_hubs(members: DataFrame) -> DataFrame:
     return members.join(hubs, ["band", "key"])
 
 
-def _candidates(limit: int):
-    """Group function: for members of one block pair of a bucket, the most alike ones of every other class."""
-
-    def search(members: pa.Table) -> pa.Table:
-        lanes = np.stack([members[c].to_numpy() for c in _BAND_COLUMNS], 1).view(np.uint16)
-        node, own, words = (members[c].to_numpy() for c in ("node", "component", "n_words"))
-        keys = np.maximum(words - WORDS + 1, 1)
-        _, place, sizes = np.unique(own, return_inverse=True, return_counts=True)
-        out = []
-        # Pairs across classes have a side outside of the largest class.
-        for i in np.flatnonzero(place != sizes.argmax()):
-            alike = (lanes == lanes[i]).mean(1)
-            fits = np.minimum(keys, keys[i]) >= SIMILARITY * np.maximum(keys, keys[i])
-            js = np.flatnonzero((own != own[i]) & (alike >= LOOKS_ALIKE) & fits)
-            js = js[np.lexsort((node[js], -alike[js], own[js]))]
-            rank = np.arange(len(js)) - np.searchsorted(own[js], own[js])
-            out += [(int(node[i]), int(node[js[k]]), bool(rank[k] == limit)) for k in np.flatnonzero(rank <= limit)]
-        columns = zip(*out, strict=True) if out else [[]] * 3
-        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_()), strict=True)],
-                        names=["a", "b", "more"])
-
-    return search
-
-
-def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _link_classes(members: pa.Table) -> pa.Table:
+    """Group function: links that join the classes of one block pair of a bucket as far as its members are near copies."""
+    lanes = np.stack([members[c].to_numpy() for c in _BAND_COLUMNS], 1).view(np.uint16)
+    bodies = [_body(x) for x in members["body"]]
+    node, sizes = members["node"].to_numpy(), np.array([len(x) for x in bodies])
+    _, own, counts = np.unique(members["component"].to_numpy(), return_inverse=True, return_counts=True)
+    links = []
+    # Pairs across classes have a side outside of the largest class.
+    for i in np.flatnonzero(own != counts.argmax()).tolist():
+        maybe = np.flatnonzero((own != own[i]) & (np.minimum(sizes, sizes[i]) >= SIMILARITY * np.maximum(sizes, sizes[i])))
+        alike = (lanes[maybe] == lanes[i]).mean(1)
+        for j in maybe[np.argsort(-alike, kind="stable")][:np.count_nonzero(alike >= LOOKS_ALIKE)].tolist():
+            if own[j] != own[i] and bag_similarity(bodies[i], bodies[j]) >= SIMILARITY:
+                links.append((int(node[i]), int(node[j])))
+                own[own == own[j]] = own[i]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+
+def _blocks(members: DataFrame) -> DataFrame:
     """Buckets that hold several classes, dealt out so that every two members meet in a block of bounded size.
 
     Buckets of several bands that hold the same texts count once.
@@ -200,8 +205,7 @@ def _blocks(members: DataFrame, texts: DataFrame) -> DataFrame:
     return members.join(buckets, ["band", "key"]).withColumn("own", own) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .select("band", "key", "node", "component", F.least("own", "other").alias("block1"),
-                F.greatest("own", "other").alias("block2")) \
-        .join(texts.select("node", "n_words", *_BAND_COLUMNS), "node")
+                F.greatest("own", "other").alias("block2"))
 
 
 def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -230,18 +234,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
                     .select("node", "text").mapInArrow(_bodies, "node long, body binary"), "near-bodies")
     to_hub = members.where((F.col("node") != F.col("hub")) & _similar_size(F.col("n_words"), F.col("hub_words")))
     links = stored(_links(to_hub.select(F.col("node").alias("a"), F.col("hub").alias("b")), bodies), "near-links")
-    labels = components(links)
-    members = members.select("band", "key", "node")
-    limit = FIRST_CANDIDATES
-    while True:
-        found = stored(_blocks(_labelled(members, labels), texts).groupBy("band", "key", "block1", "block2")
-                       .applyInArrow(_candidates(limit), "a long, b long, more boolean"), "near-candidates")
-        pairs = found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        links = stored(links.union(_links(pairs, bodies)), "near-links")
-        labels = components(links)
-        if found.where("more").isEmpty():
-            break
-        limit *= 8
+    blocks = _blocks(_labelled(members.select("band", "key", "node"), components(links)))
+    more = blocks.join(texts.select("node", *_BAND_COLUMNS), "node").join(bodies, "node") \
+        .groupBy("band", "key", "block1", "block2").applyInArrow(_link_classes, "a long, b long")
+    labels = components(links.union(more))
     copies = signed.select("doc_id", "text1", "text2").join(texts.select("text1", "text2", "node"), ["text1", "text2"])
     return _labelled(copies, labels).select("doc_id", F.col("component").alias("class_id")) \
         .union(docs.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long")))

@@ -74,7 +74,6 @@ def corpus():
 
 def test_classes_equal_those_of_all_comparisons(spark, corpus, monkeypatch):
     monkeypatch.setattr(N, "BLOCK", 7)
-    monkeypatch.setattr(N, "FIRST_CANDIDATES", 2)
     df = spark.createDataFrame([(*r, "x", 1) for r in corpus], "doc_id long, text string, class_id string, node int")
     got = {r.doc_id: r.class_id for r in N.duplicate_classes(df).collect()}
     expected = _classes(corpus)
