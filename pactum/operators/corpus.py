@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactum.functions.taxonomy import CLAUSE_TYPES, CONTRACT_TYPES, NOT_FOUND, UNKNOWN_TYPE
-from pactum.functions.text import corpus_of, first_keyword
+from pactum.functions.text import first_keyword
 
 ARTICLE_COLS = ["article_id", "source_file", "article_pos", "title"]
 
@@ -125,7 +125,3 @@ def load_contracts(articles: DataFrame, corpus: str | None = "main", min_count:
     arts = articles if corpus is None else in_corpus(articles, corpus)
     docs = label_titles(assemble_documents(arts)).select("filename", "text", "contract_type")
     return keep_frequent_types(docs, min_count).select("filename", "text", "contract_type")
-
-
-def corpus_column(source_file: Column | str = "source_file") -> Column:
-    return corpus_of(source_file)

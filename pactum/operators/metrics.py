@@ -45,7 +45,10 @@ def accuracy(df: DataFrame, keys: Sequence[str], truth: str = "contract_type", p
 
 def classification_report(df: DataFrame, keys: Sequence[str], truth: str = "contract_type",
                           pred: str = "predicted") -> DataFrame:
-    """Per-label rows plus 'macro avg' and support-weighted 'weighted avg' rows."""
+    """Per-label rows plus 'macro avg' and support-weighted 'weighted avg' rows.
+
+    Without ``keys`` the two average rows are there even when nothing was scored, all zero.
+    """
     keys = list(keys)
     s = label_scores(df, keys, truth, pred)
     total = F.sum("support")
@@ -54,9 +57,9 @@ def classification_report(df: DataFrame, keys: Sequence[str], truth: str = "cont
         return F.coalesce(F.try_divide(F.sum(F.col(c) * F.col("support")), total), F.lit(0.0))
 
     avgs = s.groupBy(*keys).agg(
-        F.avg("precision").alias("m_p"), F.avg("recall").alias("m_r"), F.avg("f1").alias("m_f"),
+        *[F.coalesce(F.avg(c), F.lit(0.0)).alias(a) for c, a in (("precision", "m_p"), ("recall", "m_r"), ("f1", "m_f"))],
         weighted("precision").alias("w_p"), weighted("recall").alias("w_r"), weighted("f1").alias("w_f"),
-        total.cast("long").alias("support"))
+        F.coalesce(total, F.lit(0)).cast("long").alias("support"))
     macro = avgs.select(*keys, F.lit("macro avg").alias("label"), F.col("m_p").alias("precision"),
                         F.col("m_r").alias("recall"), F.col("m_f").alias("f1"), "support")
     weighted_rows = avgs.select(*keys, F.lit("weighted avg").alias("label"), F.col("w_p").alias("precision"),

@@ -72,6 +72,17 @@ def classify(heads: DataFrame, encoder: Callable, labels: DataFrame, batch_size:
     return scored.join(names, "label_id", "left").drop("label_id")
 
 
+def _subwords(tokenizer, text: str, begins: list[int], ends: list[int]) -> tuple[list[int], list[int], list[int]]:
+    """Every token of the words at the given offsets, each with its word's offsets."""
+    ids, b, e = [], [], []
+    for begin, end, word in zip(begins, ends, tokenizer.encode([text[x:y] for x, y in zip(begins, ends)])):
+        word = word or [PAD_ID]
+        ids += word
+        b += [begin] * len(word)
+        e += [end] * len(word)
+    return ids, b, e
+
+
 def reader_scores(pairs: DataFrame, tokenizer: Callable, reader: Callable, max_length: int = 512,
                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Start and end scores of an extractive reader on each pair's first window.
@@ -93,15 +104,14 @@ def reader_scores(pairs: DataFrame, tokenizer: Callable, reader: Callable, max_l
         for pdf in batches:
             rows = []
             for r in pdf.itertuples(index=False):
-                qb, qe = qa.token_offsets_of(r.question)
+                q_ids, qb, qe = _subwords(tok, r.question, *qa.token_offsets_of(r.question))
                 cb, ce = qa.token_offsets_of(r.context)
                 q = len(qb)
                 cap = max(0, max_length - 4 - q)
-                cb, ce = cb[:cap], ce[:cap]
-                q_words = [r.question[b:e] for b, e in zip(qb, qe)]
-                c_words = [r.context[b:e] for b, e in zip(cb, ce)]
-                ids = ([CLS_ID] + [x[0] if x else PAD_ID for x in tok.encode(q_words)] + [SEP_ID, SEP_ID]
-                       + [x[0] if x else PAD_ID for x in tok.encode(c_words)] + [SEP_ID])
+                # A word has a token at least, so no more words than tokens can fit.
+                c_ids, cb, ce = _subwords(tok, r.context, cb[:cap], ce[:cap])
+                c_ids, cb, ce = c_ids[:cap], cb[:cap], ce[:cap]
+                ids = [CLS_ID, *q_ids, SEP_ID, SEP_ID, *c_ids, SEP_ID]
                 start, end = model.spans(np.array(ids), q)
                 rows.append({**{c: getattr(r, c) for c in ("article_id", "para_pos", "qa_pos", *keep)},
                              "question": r.question, "context": r.context, "q": q,

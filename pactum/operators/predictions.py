@@ -50,9 +50,38 @@ def is_correct(gold: Column, predicted: Column, strict: bool = False) -> Column:
             .otherwise(real))
 
 
+def is_quote(predicted: Column) -> Column:
+    """Whether an answer quotes something: it has visible text and doesn't say NOT FOUND."""
+    return F.coalesce((strip_ws(predicted) != "") & ~F.upper(predicted).contains(NOT_FOUND), F.lit(False))
+
+
+def best_windows(windows: DataFrame) -> DataFrame:
+    """One answer per ``(run_id, qa_id)`` from a reader's scores on every window of the context.
+
+    A window's answer runs from its best start to its best end; the window
+    with the highest sum of both scores wins. Repeated window ids are copies.
+    """
+    def best(scores: str) -> tuple[Column, Column]:
+        top = F.array_max(F.filter(scores, lambda s: s.isNotNull() & ~F.isnan(s)))
+        return top.cast("double"), F.array_position(scores, top).cast("int") - 1
+
+    (start_score, start), (end_score, end) = best("start_scores"), best("end_scores")
+    spans = windows.dropDuplicates(["window_id"]).select(
+        "run_id", "qa_id", "window_id", "window_pos", "pieces", (start_score + end_score).alias("score"),
+        start.alias("start"), end.alias("end"))
+    some = (F.col("end") >= F.col("start")) & (F.col("end") > 0)
+    text = F.when(some, strip_ws(F.array_join(F.slice("pieces", F.col("start") + 1, F.col("end") - F.col("start") + 1), "")))
+    spans = spans.withColumn("text", text)
+    found = F.when(F.col("text") != "", F.struct("score", (-F.col("window_pos")).alias("pos"), (-F.col("window_id")).alias("id"), "text"))
+    return spans.groupBy("run_id", "qa_id").agg(F.max(found).alias("w")).select(
+        "run_id", "qa_id", F.coalesce("w.text", F.lit(NOT_FOUND)).alias("predicted"),
+        (-F.col("w.pos")).alias("window_pos"), "w.score")
+
+
 def first_occurrence_by_qa(tagged: DataFrame, cols: Sequence[str]) -> DataFrame:
     """One row per ``qa_id``: the first by (source_file, article_pos, para_pos, qa_pos)."""
-    first = F.min(F.struct("source_file", "article_pos", "para_pos", "qa_pos", *cols))
+    place = ["source_file", "article_pos", "para_pos", "qa_pos"]
+    first = F.min(F.struct(*place, *[c for c in cols if c not in place]))
     g = tagged.where(F.col("qa_id").isNotNull()).groupBy("qa_id").agg(first.alias("f"))
     return g.select("qa_id", *[F.col(f"f.{c}").alias(c) for c in cols])
 

@@ -42,13 +42,6 @@ def token_offsets_of(text: str | None) -> tuple[list[int], list[int]]:
     return begins, ends
 
 
-@F.pandas_udf(OFFSETS)
-def token_offsets(texts: pd.Series) -> pd.DataFrame:
-    """Code-point ``[begin, end)`` of each white-space-delimited token."""
-    pairs = [token_offsets_of(t) for t in texts]
-    return pd.DataFrame({"begins": [p[0] for p in pairs], "ends": [p[1] for p in pairs]})
-
-
 def offsets_with(tokenizer):
     """An offsets column function for a tokenizer backend.
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pactum.operators import metrics, predictions, requests, training_log
 from pactum.plans.corpus_jobs import MIN_TYPE_COUNT, articles, heldout_contracts, tagged_questions
-from pactum.operators.corpus import gold_answer
+from pactum.functions.text import normalise_ws, strip_ws
+from pactum.operators.corpus import contract_type_of, gold_answer, paragraph_contexts, questions
 from pactum.sources.tables import read_table
 
 SPAN_READER = "span-reader-base"
@@ -55,6 +56,34 @@ def missed_pairs_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.missed_pairs(judge_clause_predictions(spark, data_dir))
 
 
+def contract_clause_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each contract says on each clause type, as quoted by each extraction model."""
+    asked = predictions.first_occurrence_by_qa(tagged_questions(articles(spark, data_dir)), ["clause", "title"])
+    answers = latest_clause_predictions(spark, data_dir).where("status = 'ok'").join(asked, "qa_id").where("title IS NOT NULL")
+    quote = F.when(predictions.is_quote(F.col("predicted")), strip_ws("predicted"))
+    return answers.groupBy("run_id", "model", F.col("title").alias("filename"), "clause").agg(
+        F.count("*").alias("n_questions"), F.array_sort(F.collect_set(quote)).alias("quotes")) \
+        .select("run_id", "model", "filename", "clause", contract_type_of("filename").alias("contract_type"), "n_questions", "quotes")
+
+
+def unsupported_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quotes that don't occur in the text they were asked about, and whether only their form differs."""
+    arts = articles(spark, data_dir)
+    place = ["source_file", "article_pos", "para_pos"]
+    asked = predictions.first_occurrence_by_qa(questions(arts, keep_context=False), place)
+    contexts = paragraph_contexts(arts).where("context IS NOT NULL").select(*place, "title", "context")
+    quotes = latest_clause_predictions(spark, data_dir).where((F.col("status") == "ok") & predictions.is_quote(F.col("predicted")))
+    found = quotes.join(asked, "qa_id").join(contexts, place).where(~F.col("context").contains(strip_ws("predicted")))
+    form = normalise_ws("context").contains(normalise_ws("predicted"))
+    return found.select("run_id", "model", "qa_id", F.col("title").alias("filename"), "predicted",
+                        F.when(form, "form").otherwise("wording").alias("differs"))
+
+
+def qa_window_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An extractive reader's best answer per question over every window of its context."""
+    return predictions.best_windows(read_table(spark, data_dir, "reader_windows"))
+
+
 def extractor_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, failures, retries, null replies and unresolved questions per extraction run and model."""
     return predictions.run_health(read_table(spark, data_dir, "clause_predictions"))

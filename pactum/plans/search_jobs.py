@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from pactum.functions.text import preview
 from pactum.operators import chunking, generation, search
 from pactum.operators.backends import ExtractiveChat, HashingEmbedder
 from pactum.plans.corpus_jobs import extraction_prompt_messages, main_contracts, select_evaluation_pairs
-from pactum.session import run_dir
+from pactum.session import lasting_dir, run_dir
 from pactum.sources import collection
 from pactum.sources.tables import read_table
 
@@ -23,10 +24,22 @@ def index_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collection_cells(spark: SparkSession, index: DataFrame, out_dir: str | None = None) -> search.Cells:
-    """Build the collection's cells and store them with it."""
+    """The collection's cells: built and stored when first asked for, loaded for as long as its rows are the same.
+
+    A finished build is announced by a row with its folder, so a stopped one is never read.
+    """
+    content = index.agg(F.count("*"), F.sum(F.xxhash64("chunk_id", "embedding").cast("decimal(38,0)"))).first()
+    announced = lasting_dir(spark, "cells", f"{tuple(content)}")
+    if out_dir is None:
+        try:
+            return search.Cells.load(spark, spark.read.schema("path string").parquet(announced).first().path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
     out = out_dir or run_dir(spark, "cells")
-    cells = search.build_cells(spark, index)
-    cells.save(spark, out)
+    search.build_cells(spark, index).save(spark, out)
+    if out_dir is None:
+        spark.createDataFrame([(out,)], "path string").coalesce(1).write.mode("append").parquet(announced)
     return search.Cells.load(spark, out)
 
 
@@ -132,8 +145,11 @@ def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None, embedder=None) -> DataFrame:
-    """Append every current chunk the stored collection lacks, embedded, and return the collection."""
-    out = out_dir or run_dir(spark, "search_index")
+    """Append every current chunk the stored collection lacks, embedded, and return the collection.
+
+    New chunks are kept in one lasting folder per collection, so a second run adds nothing.
+    """
+    out = out_dir or lasting_dir(spark, "search_index", data_dir)
     stored = index_entries(spark, data_dir)
     chunks = chunking.chunk_contracts(main_contracts(spark, data_dir))
     dim = stored.select(F.size("embedding").alias("d")).limit(1).collect()
@@ -154,13 +170,13 @@ def search_by_text(spark: SparkSession, data_dir: str, embedder=None, k: int = s
     dim = index.select(F.size("embedding").alias("d")).limit(1).collect()
     embedder = embedder or HashingEmbedder(dim[0].d if dim else 32)
     questions = read_table(spark, data_dir, "rag_requests").where(F.col("question").isNotNull()) \
-        .select("question").distinct().withColumn("request_id", F.xxhash64("question"))
+        .groupBy("question").agg(F.min("request_id").alias("request_id"))
     vectors = generation.embed(questions, "question", embedder, "query_embedding") \
         .withColumn("n_results", F.lit(k))
     hits = search.search(vectors, index, collection_cells(spark, index), exact=True)
-    text = index.select("chunk_id", preview("text", 200).alias("preview"))
+    text = index.select("chunk_id", "text")
     return questions.join(hits, "request_id").join(text, "chunk_id").select(
-        "question", "rank", "chunk_id", "filename", "contract_type", "distance", "preview")
+        "question", "rank", "chunk_id", "filename", "contract_type", "distance", "text")
 
 
 def chat_completions(spark: SparkSession, data_dir: str, backend=None, max_concurrency: int = 8) -> DataFrame:
@@ -189,3 +205,14 @@ def ann_recall(spark: SparkSession, data_dir: str, n_probe: int | None = None) -
         F.count("*").cast("int").alias("k"), F.avg(F.coalesce("found", F.lit(0))).alias("recall"))
     return per_request.rollup("k").agg(
         F.count("*").alias("n_requests"), F.avg("recall").alias("mean_recall"), F.min("recall").alias("min_recall"))
+
+
+def search_latency_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests, hits and exact median delivery delay per hour asked, for planning the service's capacity."""
+    hits = search_requests(spark, data_dir).groupBy("request_id").agg(F.count("*").alias("n"))
+    requests = read_table(spark, data_dir, "rag_requests").select("request_id", "asked_at", "received_at").dropDuplicates(["request_id"])
+    delay = (F.unix_micros("received_at") - F.unix_micros("asked_at")) / F.lit(1_000_000.0)
+    return requests.withColumn("delay", delay).join(hits, "request_id", "left") \
+        .groupBy(F.date_trunc("hour", "asked_at").alias("asked_hour")).agg(
+            F.count("*").alias("n_requests"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_hits"),
+            F.percentile("delay", 0.5).alias("median_delay_seconds"))

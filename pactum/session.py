@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The one folder under the checkpoint root where ``job`` keeps what it builds from ``source``."""
+    return f"{checkpoint_root(spark)}/pactum-collections/{job}-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/pactum-runs/{job}-{uuid.uuid4().hex[:12]}"
