@@ -28,8 +28,10 @@ def start_index_new_articles(stream: DataFrame, stored: DataFrame, out_dir: str,
 
     Each batch stores its articles, re-assembles the titles it touched from
     every article stored so far (a title may span batches), types them and
-    appends the chunks the collection lacks. Stored chunk ids are never
-    rewritten, and a replayed batch finds its chunks already appended.
+    stores their new and longer chunks under the batch's id; readers take each
+    chunk's latest version, so text that arrives later is never lost. Ids of
+    the ``stored`` collection are never rewritten, and a replayed batch
+    writes its own chunks again.
     Articles of unknown type are not indexed; the minimum count per type
     of the batch loader does not apply to a stream.
     """
@@ -42,13 +44,26 @@ def start_index_new_articles(stream: DataFrame, stored: DataFrame, out_dir: str,
         every = spark.read.schema(SCHEMAS["corpus_articles"]).parquet(f"{out_dir}/articles")
         docs = corpus.label_titles(corpus.assemble_documents(every.join(touched, "title", "left_semi")))
         docs = docs.where(F.col("contract_type") != UNKNOWN_TYPE)
-        chunks = chunking.chunk_contracts(docs)
-        collection.append_missing(spark, chunks, stored, f"{out_dir}/collection", embedder)
+        chunks = chunking.chunk_contracts(docs).join(stored.select("chunk_id"), "chunk_id", "left_anti")
+        if batch_id:
+            earlier = latest_chunks(spark, out_dir).where(F.col("batch_id") < batch_id)
+            chunks = chunks.join(earlier, ["chunk_id", "text"], "left_anti")
+        collection.embedded(chunks.select("chunk_id", "filename", "contract_type", "text"), embedder, collection.dimension(stored)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/chunks/batch_id={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def latest_chunks(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest version of every chunk that the stream has indexed, with its ``batch_id``."""
+    rows = spark.read.parquet(f"{out_dir}/chunks")
+    newest = F.max(F.struct("batch_id", *[c for c in collection.COLUMNS if c != "chunk_id"])).alias("row")
+    return rows.groupBy("chunk_id").agg(newest).select("chunk_id", "row.*")
+
+
 def read_collection(spark: SparkSession, stored: DataFrame, out_dir: str) -> DataFrame:
-    return collection.collection_rows(spark, stored, f"{out_dir}/collection")
+    """The stored collection with the stream's chunks, which ``is_new`` marks."""
+    return stored.select(*collection.COLUMNS, F.lit(False).alias("is_new")) \
+        .unionByName(latest_chunks(spark, out_dir).select(*collection.COLUMNS, F.lit(True).alias("is_new")))

@@ -158,9 +158,9 @@ def test_corpus_json_round_trip(spark, tmp_path):
     doc = {"data": [
         {"title": "ACME-SUPPLY AGREEMENT", "paragraphs": [{
             "context": "This agreement is governed by the laws of Delaware.",
-            "qas": [{"qa_id": "a", "question": "Highlight the parts related to Governing Law",
+            "qas": [{"id": "a", "question": "Highlight the parts related to Governing Law",
                      "is_impossible": False, "answers": [{"text": "the laws of Delaware", "answer_start": 30}]},
-                    {"qa_id": "b", "question": "Highlight the parts related to Non-Compete", "answers": []}]}]},
+                    {"id": "b", "question": "Highlight the parts related to Non-Compete", "answers": []}]}]},
         {"title": "EMPTY", "paragraphs": []}]}
     path = tmp_path / "corpus.json"
     path.write_text(json.dumps(doc))
