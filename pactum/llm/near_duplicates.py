@@ -45,6 +45,9 @@ LOOKS_ALIKE = 0.62
 # Members of one bucket that a task compares with each other.
 BLOCK = 2048
 
+# Bits of the filter for texts that share a bucket: one megabyte.
+FILTER_BITS = 1 << 23
+
 _BAND_COLUMNS = [f"band{i}" for i in range(BANDS)]
 _HASH_BITS = np.uint64(44)
 
@@ -124,10 +127,38 @@ def bags(keys: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     return out
 
 
-def _bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, max_bytes=8 << 20):
-        found = bags(*shingle_hashes(*word_hashes(batch.column(1))))
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in found], pa.binary())], names=["node", "body"])
+def _bodies(wanted: np.ndarray):
+    """Task function: the bags of the texts whose place in the filter ``wanted`` is set."""
+
+    packed = np.packbits(wanted)
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        there = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            batch = batch.filter(pa.array(there[batch.column("place").to_numpy()]))
+            for part in slices([batch], max_bytes=8 << 20):
+                found = bags(*shingle_hashes(*word_hashes(part.column("text"))))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("node"), pa.array([x.tobytes() for x in found], pa.binary())], names=["node", "body"])
+
+    return bodies
+
+
+def _bodies_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The bags of the ``texts`` (``node``, ``text``) whose node is among ``nodes``.
+
+    A filter of fixed size, one bit per hashed node, keeps most other texts
+    from being read further; the join then removes what it let through. The
+    more nodes there are, the more texts pass it, up to all.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    blocks = nodes.groupBy(F.bitmap_bucket_number(place + 1).alias("block")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place + 1)).alias("bits")).collect()
+    wanted = np.zeros((FILTER_BITS >> 15, 1 << 15), bool)
+    for row in blocks:
+        wanted[row.block - 1] = np.unpackbits(np.frombuffer(row.bits, np.uint8), bitorder="little")
+    return texts.select("node", "text", place.alias("place")) \
+        .mapInArrow(_bodies(wanted.ravel()), "node long, body binary").join(nodes, "node", "left_semi")
 
 
 def bag_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -230,8 +261,7 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     members = texts.where("n_words > 0").select(
         "node", "n_words", F.posexplode(F.array(*_BAND_COLUMNS)).alias("band", "key"))
     members = stored(_with_hubs(members), "near-hubs")
-    bodies = stored(kept.withColumnRenamed("doc_id", "node").join(members.select("node").distinct(), "node", "left_semi")
-                    .select("node", "text").mapInArrow(_bodies, "node long, body binary"), "near-bodies")
+    bodies = stored(_bodies_of(members.select("node").distinct(), kept.withColumnRenamed("doc_id", "node")), "near-bodies")
     to_hub = members.where((F.col("node") != F.col("hub")) & _similar_size(F.col("n_words"), F.col("hub_words")))
     links = stored(_links(to_hub.select(F.col("node").alias("a"), F.col("hub").alias("b")), bodies), "near-links")
     blocks = _blocks(_labelled(members.select("band", "key", "node"), components(links)))
