@@ -288,7 +288,7 @@ def select_evaluation_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extraction_prompt_messages(pairs: DataFrame, system_message: str = EXTRACTION_SYSTEM_MESSAGE) -> DataFrame:
     """System and user messages asking a chat model to quote a clause."""
-    user = F.concat(F.lit("Clause type: "), F.col("clause"), F.lit("\n\nContract:\n"), F.col("context"))
+    user = F.concat(F.col("clause"), F.lit(" clause, to be quoted from this text:\n\n"), F.col("context"))
     return pairs.withColumn("system_message", F.lit(system_message)).withColumn("user_message", user)
 
 
