@@ -143,13 +143,15 @@ def _packer(capacity: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                   cluster: Column | None = None, with_text: bool = True) -> DataFrame:
+                   cluster: Column | None = None, with_text: bool = True, classes: DataFrame | None = None) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``, ``source``) into sequences of at most ``capacity`` tokens.
 
     One row per piece: its ``sequence_id`` and ``position``, ``doc_id``, the
     piece's ``start`` and ``end`` in the text (code points), its tokens with
     one for the end of a piece, and with ``with_text`` its text. ``cluster`` is
     an integer column that equals in duplicates; without it, equal texts are.
+    ``classes`` (``cluster``, ``class_id``) names clusters that count as one,
+    each once; those it lacks stay by themselves.
     Null texts are empty pieces. Rows without a source conflict by cluster
     only, and each repeated row is packed. A single word of more than
     ``capacity`` tokens fills a sequence beyond its size.
@@ -162,7 +164,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         (F.xxhash64("text") if cluster is None else cluster.cast("long")).alias("cluster"))
     text = ", text string" if with_text else ""
     places = "doc_id long, start long, end long, n_tokens long" + text
-    return docs.select("shard", "source_key", "cluster", "doc_id", "text") \
-        .mapInArrow(_cutter(tokenizer_path, capacity, with_text), f"shard long, source_key long, cluster long, {places}") \
-        .repartition("shard").sortWithinPartitions("shard", F.desc("n_tokens"), "doc_id", "start", "cluster") \
+    pieces = docs.select("shard", "source_key", "cluster", "doc_id", "text") \
+        .mapInArrow(_cutter(tokenizer_path, capacity, with_text), f"shard long, source_key long, cluster long, {places}")
+    if classes is not None:
+        pieces = pieces.join(classes, "cluster", "left").withColumn("cluster", F.coalesce("class_id", "cluster")) \
+            .select(*pieces.columns)
+    return pieces.repartition("shard").sortWithinPartitions("shard", F.desc("n_tokens"), "doc_id", "start", "cluster") \
         .mapInArrow(_packer(capacity), f"sequence_id long, position long, {places}")

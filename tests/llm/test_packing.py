@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from pactum.llm.encoding import word_encoder
 from pactum.llm.packing import Packer, pack_documents
+from pactum.llm.queries import packed_sequences
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,3 +57,16 @@ def test_packed_documents(spark):
     assert len(pieces[2003]) == 2 and len(pieces[2000]) > 2 and set(pieces) == set(texts)
     assert len(sequences) < 1.6 * sum(r.n_tokens for r in got) / 64 + 40
     assert pack_documents(df.limit(0), PATH).collect() == []
+
+
+def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
+    rng = random.Random(3)
+    text = lambda k: " ".join(rng.choices(["red", "green", "blue", "black", "white", "grey"], k=k))
+    copied = text(80)
+    rows = [(1, copied, "s1"), (2, copied + " one", "s2"), (None, copied + " two", "s3"), (4, copied + " three", "s4"),
+            (4, text(40), "s5"), (6, text(40), "s6"), (7, text(40), "s7")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    got = packed_sequences(spark, str(tmp_path)).collect()
+    near = [r.sequence_id for r in got if r.end >= len(copied)]
+    assert len(got) == len(rows) and len(near) == 4
+    assert len(set(near)) == 4 and {r.sequence_id for r in got} == set(near)
