@@ -14,7 +14,9 @@ packed independently: a source or cluster of any size spreads over all.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,9 @@ from pyspark.sql import functions as F
 from pactum.llm.arrays import slices
 from pactum.llm.encoding import word_encoder
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 SEQUENCE_TOKENS = 2048
 DOCS_PER_SHARD = 20_000
 # Sources or clusters that share a bit are kept apart as if they were one.
@@ -33,17 +38,44 @@ BITMAP_BITS = 1024
 _WORD = re.compile(r"[^\t-\r ]+")
 
 
-def cut(text: str, lengths: np.ndarray, room: int) -> Iterator[tuple[int, int, int]]:
-    """Start, end and tokens of the pieces of a text, cut between words so that each has at most ``room`` tokens.
+def cut_word(word: str, tokenizer: Tokenizer, room: int) -> Iterator[tuple[int, int]]:
+    """End and tokens of the parts of a long word, cut between its tokens so that each has at most ``room``.
 
-    A word that is longer than that is a piece by itself.
+    A part alone may split into other tokens than within the word, so each is
+    encoded again and shortened until it fits.
+    """
+    ends = [end for _, end in tokenizer.encode(word, add_special_tokens=False).offsets]
+    start = 0
+    while start < len(word):
+        last = bisect_right(ends, start) + room - 1
+        end = ends[last] if last < len(ends) - 1 else len(word)
+        while (n := len(tokenizer.encode(word[start:end], add_special_tokens=False).ids)) > room:
+            if end == start + 1:
+                raise ValueError(f"a single character has {n} tokens, more than the {room} that fit")
+            last = min(last, len(ends)) - (n - room)
+            end = max(start + 1, min(end - 1, ends[max(last, 0)]))
+        yield end, n
+        start = end
+
+
+def cut(text: str, lengths: np.ndarray, room: int, tokenizer: Tokenizer) -> Iterator[tuple[int, int, int]]:
+    """Start, end and tokens of the pieces of a text, each of at most ``room`` tokens.
+
+    Texts are cut between words, and within a word only if it is longer than that.
     """
     start = end = total = 0
     for word, n in zip(_WORD.finditer(text), lengths.tolist(), strict=True):
         if total and total + n > room:
             yield start, end, total
             start, total = word.start(), 0
-        end, total = word.end(), total + n
+        if n > room:
+            for stop, n in cut_word(word[0], tokenizer, room):
+                if total:
+                    yield start, end, total
+                    start = end
+                end, total = word.start() + stop, n
+        else:
+            end, total = word.end(), total + n
     yield start, len(text), total
 
 
@@ -63,8 +95,8 @@ def _cutter(tokenizer_path: str, capacity: int, with_text: bool):
                     rows.append((i, i, 0, int(chars[i]), total + 1))
                 else:
                     text = texts[i].as_py()
-                    for start, end, n in cut(text, lengths[bounds[i]:bounds[i + 1]][_shown(text)], capacity - 1):
-                        rows.append((i, len(texts) + len(parts), start, end, min(n + 1, capacity)))
+                    for start, end, n in cut(text, lengths[bounds[i]:bounds[i + 1]][_shown(text)], capacity - 1, encoder.tokenizer):
+                        rows.append((i, len(texts) + len(parts), start, end, n + 1))
                         parts.append(text[start:end])
             i, part, start, end, n = zip(*rows, strict=True)
             columns = batch.drop_columns(["text"]).take(pa.array(i))
@@ -153,8 +185,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
     ``classes`` (``cluster``, ``class_id``) names clusters that count as one,
     each once; those it lacks stay by themselves.
     Null texts are empty pieces. Rows without a source conflict by cluster
-    only, and each repeated row is packed. A single word of more than
-    ``capacity`` tokens fills a sequence beyond its size.
+    only, and each repeated row is packed.
     """
     n_shards = -(-docs.count() // DOCS_PER_SHARD)
     docs = docs.select(

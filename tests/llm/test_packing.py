@@ -53,12 +53,29 @@ def test_packed_documents(spark):
             own.sort(key=lambda r: r.start)
             assert all(r.text is None if texts[doc] is None else r.text == texts[doc][r.start:r.end] for r in own)
             assert "".join("".join(r.text or "" for r in own).split()) == "".join((texts[doc] or "").split())
-        assert all(r.n_tokens == min(64, count(r.text or "") + 1) for r in own)
+        assert all(r.n_tokens == count(r.text or "") + 1 for r in own)
     assert len(pieces[2003]) == 2 and len(pieces[2000]) > 2 and set(pieces) == set(texts)
     assert len(sequences) < 1.6 * sum(r.n_tokens for r in got) / 64 + 40
     assert pack_documents(df.limit(0), PATH).collect() == []
 
 
+def test_long_words_are_cut_to_fit(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("漢字仮名交文章語", k=400)), "start " + "".join(rng.choices("abcdefXYZ019+/é", k=900)) + " of  the end ",
+             "ab" * 700 + " " + "漢" * 90, "\u3000".join(["全角 空白"] * 60)]
+    df = spark.createDataFrame([(i, t, f"s{i}") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    count = lambda t: len(word_encoder(PATH).tokenizer.encode(t, add_special_tokens=False).ids)
+    room, pieces = defaultdict(int), defaultdict(list)
+    for r in sorted(pack_documents(df, PATH, capacity=64).collect(), key=lambda r: r.start):
+        assert r.n_tokens == count(r.text) + 1
+        room[r.sequence_id] += count(r.text) + 1
+        pieces[r.doc_id].append(r.text)
+    assert max(room.values()) <= 64
+    for i, text in enumerate(texts):
+        assert "".join("".join(pieces[i]).split(" ")) == "".join(text.split(" "))
+        assert len(pieces[i]) < 1.5 * count(text) / 63 + 2
+
+
 def test_near_copies_of_different_sources_are_kept_apart(spark, tmp_path):
     rng = random.Random(3)
     text = lambda k: " ".join(rng.choices(["red", "green", "blue", "black", "white", "grey"], k=k))
