@@ -10,8 +10,9 @@ roughly like an identifier (a phone number without its country code,
   surrounds, shrunk towards zero when it has few;
 * an instance is credible unless all its contexts are wrong (noisy or).
 
-After a few rounds the loose strings whose score passes a threshold are
-reported with the well-formed ones.
+After a few rounds the loose strings whose score passes a threshold count as
+seeds too, and the scoring starts again with the contexts that they support.
+When it finds no more, they are reported with the well-formed ones.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ from pactum.llm.spans import PERSONAL_KINDS, Span, digest, personal_spans, writt
 from pactum.llm.storage import stored
 
 ROUNDS = 4
-# A context counts from so many different well-formed instances.
+# A context counts from so many different instances that are well-formed or found.
 MIN_SEEDS = 3
 MIN_SCORE = 0.7
 
@@ -99,27 +100,42 @@ def _row_key() -> Column:
     return F.xxhash64("text").alias("row_key")
 
 
-def credible_instances(edges: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
-                       min_score: float = MIN_SCORE) -> DataFrame:
-    """The loose instances of ``edges`` (kind, instance, context, seed) that their contexts make credible.
-
-    ``edges`` holds each pair of an instance and a context once. Both kinds
-    of node are scored by grouped sums, so a context that surrounds a large
-    part of all instances is summed where its rows are.
-    """
-    supported = edges.groupBy("kind", "context").agg(F.count_if("seed").alias("seeds"), F.count("*").alias("n")) \
-        .where(F.col("seeds") >= min_seeds)
-    graph = stored(edges.join(supported, ["kind", "context"]), "pii-graph")
-    nodes = graph.groupBy("kind", "context").agg(F.first("seeds").alias("seeds"), F.first("n").alias("n"))
-    loose = graph.where(~F.col("seed"))
-    belief = nodes.select("kind", "context", (F.col("seeds") / (F.col("n") + 1)).alias("belief"))
+def _newly_credible(graph: DataFrame, rounds: int, min_seeds: int, min_score: float) -> DataFrame:
+    """The instances of ``graph`` that aren't seeds yet and that contexts with enough seeds make credible."""
+    nodes = graph.groupBy("kind", "context").agg(F.count_if("seed").alias("seeds"), F.count("*").alias("n")) \
+        .where((F.col("seeds") >= min_seeds) & (F.col("seeds") < F.col("n")))
+    loose = stored(graph.where(~F.col("seed")).join(nodes, ["kind", "context"]), "pii-loose")
+    belief = loose.groupBy("kind", "context").agg((F.first("seeds") / (F.first("n") + 1)).alias("belief"))
     for i in range(rounds):
         if i:
             belief = loose.join(scores, ["kind", "instance"]).groupBy("kind", "context") \
                 .agg(((F.first("seeds") + F.sum("score")) / (F.first("n") + 1)).alias("belief"))
         scores = loose.join(belief, ["kind", "context"]).groupBy("kind", "instance") \
             .agg((1 - F.exp(F.sum(F.log1p(-F.col("belief"))))).alias("score"))
-    return scores.where(F.col("score") >= min_score)
+    return scores.where(F.col("score") >= min_score).select("kind", "instance")
+
+
+def credible_instances(edges: DataFrame, rounds: int = ROUNDS, min_seeds: int = MIN_SEEDS,
+                       min_score: float = MIN_SCORE) -> DataFrame:
+    """The loose instances of ``edges`` (kind, instance, context, seed) that their contexts make credible.
+
+    ``edges`` holds each pair of an instance and a context once. Instances
+    found credible become seeds, which may give further contexts enough of
+    them, until no more are found. Both kinds of node are scored by grouped
+    sums, so a context that surrounds a large part of all instances is summed
+    where its rows are.
+    """
+    # Other contexts can never have enough seeds and an instance besides to judge.
+    large = edges.groupBy("kind", "context").agg(F.count("*").alias("n")).where(F.col("n") > min_seeds).drop("n")
+    graph = stored(edges.join(large, ["kind", "context"]), "pii-graph")
+    found = new = stored(_newly_credible(graph, rounds, min_seeds, min_score), "pii-found")
+    while not new.isEmpty():
+        seeds = new.withColumn("new", F.lit(True))
+        graph = stored(graph.join(seeds, ["kind", "instance"], "left")
+                       .withColumn("seed", F.col("seed") | F.col("new").isNotNull()).drop("new"), "pii-graph")
+        new = stored(_newly_credible(graph, rounds, min_seeds, min_score), "pii-found")
+        found = found.union(new)
+    return found
 
 
 def _found(scanned: DataFrame) -> DataFrame:

@@ -62,5 +62,18 @@ def test_contexts_of_known_numbers_reveal_unknown_ones(spark):
     assert find_personal_data(df.limit(0)).collect() == [] and mask_personal_data(df.limit(0)).collect() == []
 
 
+def test_found_numbers_reveal_others_in_new_contexts(spark):
+    rows = [(i, f"{WORDS[i]} please call me +1 (415) 555-01{i:02d} any time") for i in range(8)]
+    # Each step's numbers also stand in the next step's context, which holds no well-formed one.
+    steps = ["please call me {} any", "they should ring us {} today", "the night desk line {} answers", "our front office has {} listed"]
+    for step, (before, after) in enumerate(zip(steps, steps[1:])):
+        rows += [(100 * step + 10 + 2 * i + j, text.format(f"415 555 {step + 2}1{i:02d}"))
+                 for i in range(6) for j, text in enumerate((before, after))]
+    rows += [(900, steps[-1].format("415 555 9100")), (901, "the lot number was {} then".format("415 555 9200"))]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[900] == "phone:21:33" and got[901] == ""
+    assert all(got[i] for i, _ in rows if i != 901)
+
+
 def test_overlapping_spans_are_masked_as_one():
     assert mask("ab 1.2.3.4567 cd", "ip:3:10,card:5:13") == "ab [ip] cd"
