@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pactum.functions.taxonomy import CONTRACT_TYPES
 from pactum.operators import generation, neural, predictions, qa, splits
 from pactum.operators.backends import ExtractiveChat, HashingTokenizer, KeywordEncoder, OverlapReader
-from pactum.plans.corpus_jobs import extraction_prompt_messages, heldout_contracts, main_contracts, \
-    select_evaluation_pairs
+from pactum.plans.corpus_jobs import articles, evaluation_pairs, extraction_prompt_messages, heldout_contracts, \
+    main_contracts, select_evaluation_pairs
 
 
 def tokenize_heads(spark: SparkSession, data_dir: str, tokenizer=None, max_length: int = 512) -> DataFrame:
@@ -40,22 +40,21 @@ def classify_with_model(spark: SparkSession, data_dir: str, tokenizer=None, enco
     return neural.classify(heads, encoder, labels, batch_size).select("filename", "contract_type", "predicted_type")
 
 
-def _reader_answers(spark: SparkSession, data_dir: str, tokenizer=None, reader=None) -> DataFrame:
-    pairs = select_evaluation_pairs(spark, data_dir)
+def _reader_answers(pairs: DataFrame, tokenizer=None, reader=None) -> DataFrame:
     scored = neural.reader_scores(pairs, tokenizer or HashingTokenizer(), reader or OverlapReader())
     return qa.decode_spans(scored).join(pairs.select("article_id", "para_pos", "qa_pos", "qa_id", "clause", "gold"),
                                         ["article_id", "para_pos", "qa_pos"])
 
 
 def decode_spans(spark: SparkSession, data_dir: str, tokenizer=None, reader=None) -> DataFrame:
-    """Answer text or NOT FOUND from a reader's scores on each evaluation pair's first window."""
-    return _reader_answers(spark, data_dir, tokenizer, reader).select(
+    """Answer text or NOT FOUND from a reader's scores on the first window of each clause question of all main articles."""
+    return _reader_answers(evaluation_pairs(articles(spark, data_dir), max_articles=None), tokenizer, reader).select(
         "article_id", "para_pos", "qa_pos", "answer")
 
 
 def extract_spans_with_qa_model(spark: SparkSession, data_dir: str, tokenizer=None, reader=None) -> DataFrame:
     """Answer each evaluation pair with an extractive reader and judge it."""
-    a = _reader_answers(spark, data_dir, tokenizer, reader)
+    a = _reader_answers(select_evaluation_pairs(spark, data_dir), tokenizer, reader)
     return a.select("article_id", "para_pos", "qa_pos", "qa_id", "clause", "gold",
                     F.col("answer").alias("predicted"),
                     predictions.is_correct(F.col("gold"), F.col("answer")).alias("correct"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pactum.functions.text import preview
 from pactum.operators import chunking, generation, search
 from pactum.operators.backends import ExtractiveChat, HashingEmbedder
-from pactum.plans.corpus_jobs import extraction_prompt_messages, main_contracts, select_evaluation_pairs
+from pactum.plans.corpus_jobs import articles, evaluation_pairs, extraction_prompt_messages, main_contracts
 from pactum.session import lasting_dir, run_dir
 from pactum.sources import collection
 from pactum.sources.tables import read_table
@@ -180,8 +180,9 @@ def search_by_text(spark: SparkSession, data_dir: str, embedder=None, k: int = s
 
 
 def chat_completions(spark: SparkSession, data_dir: str, backend=None, max_concurrency: int = 8) -> DataFrame:
-    """One chat call per clause-extraction prompt, with at most ``max_concurrency`` in flight."""
-    prompts = extraction_prompt_messages(select_evaluation_pairs(spark, data_dir)).select(
+    """One chat call per clause-extraction prompt of all main articles, with at most ``max_concurrency`` in flight."""
+    pairs = evaluation_pairs(articles(spark, data_dir), max_articles=None)
+    prompts = extraction_prompt_messages(pairs).select(
         "article_id", "para_pos", "qa_pos",
         generation.chat_messages(F.col("system_message"), F.col("user_message")).alias("messages"))
     return generation.complete(prompts, "messages", backend or ExtractiveChat(), 0.0, 500, max_concurrency) \

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from pactum.functions.text import normalise_ws, strip_ws, words
 from pactum.operators import chunking, corpus, generation, neural, predictions, qa
 from pactum.operators.backends import HashingTokenizer
-from pactum.plans import extraction_jobs
+from pactum.plans import corpus_jobs, extraction_jobs, search_jobs
 
 
 @pytest.mark.parametrize("n, expected", [
@@ -144,6 +144,14 @@ def test_model_jobs_run(spark, sf001, name):
     assert df.count() >= 0
 
 
+@pytest.mark.parametrize("job", [search_jobs.chat_completions, extraction_jobs.decode_spans])
+def test_all_articles_are_asked_about(spark, sf001, job):
+    key = ["article_id", "para_pos", "qa_pos"]
+    pairs = corpus_jobs.evaluation_pairs(corpus_jobs.articles(spark, sf001), max_articles=None).select(*key).collect()
+    assert len(pairs) > corpus_jobs.select_evaluation_pairs(spark, sf001).count()
+    assert sorted(job(spark, sf001).select(*key).collect()) == sorted(pairs)
+
+
 def test_word_boundary_option(spark):
     df = spark.createDataFrame([("X-SPONSORSHIP AGREEMENT",), ("X-IP Agreement",)], "t string")
     got = [r.c for r in df.select(corpus.contract_type_of("t", word_boundary=True).alias("c")).collect()]
