@@ -93,16 +93,19 @@ def _best(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     if not len(queries) or not len(members):
         return pa.table([pa.array([], pa.int64()), pa.array([], _FOUND_TYPE)], names=["node", "found"])
     asked, x, lists = _matrix(queries["vector"].combine_chunks()), _matrix(members["vector"].combine_chunks()), members["ids"].to_pylist()
+    slack = 4 * x.shape[1] * np.finfo(x.dtype).eps * np.linalg.norm(x, axis=1).max()
     out = []
     for start in range(0, len(asked), 256):
         part = asked[start:start + 256]
         rough = part @ x.T
-        take = min(len(x), k + 8)
-        near = np.argpartition(-rough, take - 1, axis=1)[:, :take]
-        # The exact scores don't depend on the other rows, so both curves find the same.
-        exact = (part[:, None, :] * x[near]).sum(2)
-        for scores, places in zip(exact.tolist(), near.tolist()):
-            found = sorted((-s, i) for s, p in zip(scores, places) for i in lists[p])[:k]
+        take = min(len(x), k)
+        last = np.partition(rough, len(x) - take, axis=1)[:, len(x) - take]
+        # All that may tie with the last one: the rough scores are off by less than this.
+        near = rough >= (last - slack * np.linalg.norm(part, axis=1))[:, None]
+        for query, places in zip(part, map(np.flatnonzero, near)):
+            # The exact scores don't depend on the other rows, so both curves find the same.
+            scores = (query * x[places]).sum(1).tolist()
+            found = sorted((-s, i) for s, p in zip(scores, places.tolist()) for i in lists[p])[:k]
             out.append([{"score": s, "vec_id": i} for s, i in found])
     return pa.table([queries["node"], pa.array(out, _FOUND_TYPE)],
                     names=["node", "found"])

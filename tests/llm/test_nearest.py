@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pactum.llm import nearest as N
@@ -45,6 +46,15 @@ def test_most_of_the_nearest_are_found(spark, monkeypatch, clustered):
     assert [i for _, i in got[300]] == [7, 301, 302, 303, 304]
 
 
+def test_ties_go_to_the_smaller_id():
+    # Different vectors that all have the same product with the query.
+    x = [[1.0, *map(float, f"{i:08b}")] for i in range(256)]
+    ids = np.random.default_rng(2).permutation(256).tolist()
+    members = pa.table({"ids": [[i] for i in ids], "vector": pa.array(x, pa.list_(pa.float32()))})
+    queries = pa.table({"node": [1], "vector": pa.array([[1.0] + [0.0] * 8], pa.list_(pa.float32()))})
+    assert [f["vec_id"] for f in N._best(queries, members, 5)["found"][0].as_py()] == [0, 1, 2, 3, 4]
+
+
 def test_few_vectors(spark):
     schema = "vec_id long, embedding array<float>"
     assert N.nearest(spark.createDataFrame([], schema), "true").collect() == []
