@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pactum.llm.conversations import maximal_conversations
 from pactum.llm.decontamination import benchmark_leaks
 from pactum.llm.near_duplicates import duplicate_classes
+from pactum.llm.mixing import copies
 from pactum.llm.nearest import nearest
 from pactum.llm.packing import pack_documents
 from pactum.llm.personal_data import find_personal_data
 from pactum.llm.quality import MIN_SCORE, held_out, score_documents, train_quality_model
+from pactum.llm.ranking import rank_documents
 from pactum.llm.secret_scan import scan_secrets
 from pactum.llm.token_codes import token_corpus
 from pactum.llm.warc import archive_pages
@@ -81,3 +83,13 @@ def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty nearest rows of ``embeddings`` for every row whose id is divisible by twenty."""
     return nearest(read_table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty ``documents`` that share most with each ``benchmark`` item, word for word, to judge leaks and coverage."""
+    return rank_documents(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every row of ``documents`` a training mix takes, so that sources meet their target weights."""
+    return copies(read_table(spark, sf_dir, "documents"))
