@@ -9,7 +9,8 @@ from pactum.functions.taxonomy import UNKNOWN_TYPE
 from pactum.functions.text import corpus_of
 from pactum.operators import chunking, corpus
 from pactum.session import run_dir
-from pactum.sources.tables import read_table
+from pactum.sources.corpus_json import read_corpus_json
+from pactum.sources.tables import read_table, table_path
 
 MAX_EVAL_ARTICLES = 20
 MAX_CONTEXT_CHARS = 8000
@@ -26,6 +27,18 @@ def articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "corpus_articles")
 
 
+def load_corpus_files(spark: SparkSession, folder: str, out_dir: str | None = None, one_article_per_line: bool = False) -> DataFrame:
+    """Load all raw corpus JSON files below ``folder`` into the table ``<out>/corpus_articles.parquet``.
+
+    Every other job then runs on ``<out>`` as its data folder. A file that is
+    not valid JSON fails the job before anything can be read from there.
+    Files with one article per line are read by several tasks each.
+    """
+    out = out_dir or run_dir(spark, "load_corpus_files")
+    read_corpus_json(spark, folder, one_article_per_line).write.mode("errorifexists").parquet(table_path(out, "corpus_articles"))
+    return articles(spark, out).select("source_file", "article_pos", "title", "paragraphs")
+
+
 def main_contracts(spark: SparkSession, data_dir: str, min_count: int = MIN_TYPE_COUNT) -> DataFrame:
     """The loader's contracts of the main (training) corpus, not persisted."""
     return corpus.load_contracts(articles(spark, data_dir), "main", min_count)

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pactum.functions.text import preview
 from pactum.operators import chunking, generation, search
 from pactum.operators.backends import ExtractiveChat, HashingEmbedder
 from pactum.plans.corpus_jobs import articles, evaluation_pairs, extraction_prompt_messages, main_contracts
 from pactum.session import lasting_dir, run_dir
-from pactum.sources import collection
+from pactum.sources import collection, latest
 from pactum.sources.tables import read_table
 
 MAX_EXCERPT_CHARS = 1000
@@ -30,16 +28,13 @@ def collection_cells(spark: SparkSession, index: DataFrame, out_dir: str | None
     """
     content = index.agg(F.count("*"), F.sum(F.xxhash64("chunk_id", "embedding").cast("decimal(38,0)"))).first()
     announced = lasting_dir(spark, "cells", f"{tuple(content)}")
-    if out_dir is None:
-        try:
-            return search.Cells.load(spark, spark.read.schema("path string").parquet(announced).first().path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
+    path = latest.announced(spark, announced) if out_dir is None else None
+    if path is not None:
+        return search.Cells.load(spark, path)
     out = out_dir or run_dir(spark, "cells")
     search.build_cells(spark, index).save(spark, out)
     if out_dir is None:
-        spark.createDataFrame([(out,)], "path string").coalesce(1).write.mode("append").parquet(announced)
+        latest.announce(spark, announced, out)
     return search.Cells.load(spark, out)
 
 
@@ -73,15 +68,13 @@ def hits_per_contract_type(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum((F.col("rank") == 1).cast("long")).alias("n_top1"))
 
 
-def _contexts(spark: SparkSession, data_dir: str, hits: DataFrame | None = None) -> DataFrame:
-    hits = search_requests(spark, data_dir) if hits is None else hits
-    text = index_entries(spark, data_dir).select("chunk_id", preview("text", MAX_EXCERPT_CHARS).alias("text"))
-    blocks = generation.excerpt_blocks(hits.join(text, "chunk_id"), "request_id", MAX_EXCERPT_CHARS)
-    reqs = read_table(spark, data_dir, "rag_requests").dropDuplicates(["request_id"]) \
-        .where(F.col("question").isNotNull()).select("request_id", "question")
-    return reqs.join(blocks, "request_id", "left").select(
-        "request_id", "question", F.coalesce("context", F.lit("")).alias("context"),
-        F.coalesce("n_sources", F.lit(0)).cast("int").alias("n_sources"))
+def _contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    index = index_entries(spark, data_dir)
+    cells = collection_cells(spark, index)
+    asked = read_table(spark, data_dir, "rag_requests").dropDuplicates(["request_id"]) \
+        .where(F.col("question").isNotNull()).select("request_id", "question", "n_results", "query_embedding")
+    return generation.cited_contexts(asked, lambda requests: search.search(requests, index, cells), index, search.DEFAULT_K,
+                                     MAX_EXCERPT_CHARS)
 
 
 def rag_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,42 +82,30 @@ def rag_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return _contexts(spark, data_dir).select("request_id", "context", "n_sources")
 
 
-def _prompts(spark: SparkSession, data_dir: str, hits: DataFrame | None = None) -> DataFrame:
-    ctx = _contexts(spark, data_dir, hits)
-    return ctx.select("request_id", F.lit(generation.RAG_SYSTEM_MESSAGE).alias("system_message"),
-                      generation.rag_user_message(F.col("question"), F.col("context")).alias("user_message"))
-
-
 def rag_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages asking a model to answer each request only from its cited excerpts."""
-    return _prompts(spark, data_dir)
+    return _contexts(spark, data_dir).select(
+        "request_id", F.lit(generation.RAG_SYSTEM_MESSAGE).alias("system_message"),
+        generation.rag_user_message(F.col("question"), F.col("context")).alias("user_message"))
 
 
 def answer_requests_with_sources(spark: SparkSession, data_dir: str, backend=None, out_dir: str | None = None,
                                  max_concurrency: int | None = None) -> DataFrame:
     """Answer each request from its excerpts with a chat model, with its cited sources.
 
-    Replies are written keyed by ``request_id`` before anything is joined
-    or aggregated, so the model is called once per request even when the
-    result is used again.
+    Replies are stored below ``out_dir`` before anything is joined or
+    aggregated, so the model is called once per request. A run that was
+    stopped can be started again with the same ``out_dir`` and sends only
+    what is still unanswered.
     """
-    backend = backend or ExtractiveChat()
     out = out_dir or run_dir(spark, "answer_requests")
-    hits = search_requests(spark, data_dir)
-    hits_path = f"{out}/hits"
-    hits.write.mode("errorifexists").parquet(hits_path)
-    hits = spark.read.parquet(hits_path)
-    prompts = _prompts(spark, data_dir, hits).select(
-        "request_id", generation.chat_messages(F.col("system_message"), F.col("user_message")).alias("messages"))
-    replies = generation.complete(prompts, "messages", backend, 0.0, 500, max_concurrency)
-    replies.select("request_id", F.col("reply").alias("answer"), "error").write.mode("errorifexists") \
-        .parquet(f"{out}/replies")
-    stored = spark.read.parquet(f"{out}/replies")
-    sources = hits.groupBy("request_id").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("rank", "filename"))), lambda x: x["filename"])
-        .alias("sources"))
-    return stored.join(sources, "request_id", "left").select(
-        "request_id", "answer", F.coalesce("sources", F.array().cast("array<string>")).alias("sources"), "error")
+    path = run_dir(spark, "request_contexts")
+    _contexts(spark, data_dir).write.parquet(path)
+    asked = spark.read.parquet(path)
+    prompts = asked.select("request_id", generation.rag_messages(F.col("question"), F.col("context")).alias("messages"))
+    replies = generation.complete_once(prompts, "request_id", backend or ExtractiveChat(), out, max_concurrency=max_concurrency)
+    return asked.select("request_id", "sources").join(replies, "request_id").select(
+        "request_id", F.col("reply").alias("answer"), "sources", "error")
 
 
 def index_staleness(spark: SparkSession, data_dir: str) -> DataFrame:

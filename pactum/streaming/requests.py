@@ -42,7 +42,8 @@ def start_request_counts(stream: DataFrame, out_dir: str, checkpoint: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("request_id", F.date_trunc("hour", "asked_at").alias("asked_hour"),
                             F.to_date("asked_at").alias("asked_day"), "session_id").dropDuplicates(["request_id"])
-        rows.repartition("asked_day").write.mode("overwrite").partitionBy("asked_day") \
+        # Few files per day, and several tasks for a day that holds much of the batch.
+        rows.hint("rebalance", "asked_day").write.mode("overwrite").partitionBy("asked_day") \
             .parquet(f"{out_dir}/arrivals/batch_id={batch_id}")
         days = [r.asked_day for r in spark.read.parquet(f"{out_dir}/arrivals/batch_id={batch_id}")
                 .select("asked_day").distinct().collect()]

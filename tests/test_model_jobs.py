@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from pactum.operators import classifier, features, qa
 from pactum.plans import model_jobs
+from pactum.session import run_dir
+from pactum.sources.tables import SCHEMAS
 from tests.oracle import assert_matches
 
 EXACT = ["label_dictionary", "stratified_split", "stratified_folds", "term_counts", "tfidf_vocabulary",
@@ -160,3 +162,23 @@ def test_cross_validation_vocabulary_excludes_held_out_terms(spark):
         vocab = {r.term for r in features.fit_vocabulary(features.term_counts(other), other.count()).collect()}
         held = [r.filename for r in folds.where(F.col("fold") == f).collect()]
         assert not any(f"only{h.lower()}".replace("-", " ") in vocab for h in held)
+
+
+def test_untyped_contracts_are_scored_with_the_saved_classifier(spark, monkeypatch):
+    clause = {"Supply": "goods delivered warehouse pallets", "License": "software licensee royalty seats", "Agency": "agent commission territory sales"}
+    rows = [(f"ACME {i} {kind} Agreement", f"{words} {i}") for kind, words in clause.items() for i in range(6)]
+    untyped = {f"CONTRACT {kind[:3]}": (kind, words) for kind, words in clause.items()}
+    rows += [(title, words) for title, (_, words) in untyped.items()] + [("EMPTY LETTER", ""), ("NO TEXT", None), (None, "goods")]
+    articles = spark.createDataFrame(
+        [(i, f"{'heldout' if i % 5 == 4 else 'main'}/a.json", i, title, [(text, [])]) for i, (title, text) in enumerate(rows)], SCHEMAS["corpus_articles"])
+    data_dir = run_dir(spark, "untyped-test")
+    articles.write.parquet(f"{data_dir}/corpus_articles.parquet")
+    kept = {r.contract_type for r in model_jobs.main_contracts(spark, data_dir).collect()}
+    first = model_jobs.classify_untyped_contracts(spark, data_dir).collect()
+    got = {r.filename: r for r in first}
+    assert set(got) == {*untyped, "EMPTY LETTER"} and len(kept) >= 2
+    assert all(got[title].predicted_type == f"{kind} Agreement" for title, (kind, _) in untyped.items() if f"{kind} Agreement" in kept)
+    assert all(1 / len(kept) - 1e-9 <= r.probability <= 1 for r in first)
+    # The model is there now, so nothing is fitted again.
+    monkeypatch.setattr(classifier, "fit_type_classifier", None)
+    assert sorted(model_jobs.classify_untyped_contracts(spark, data_dir).collect()) == sorted(first)
