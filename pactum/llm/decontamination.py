@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pactum.llm.arrays import slices
+from pactum.llm.columns import unused
 from pactum.llm.shingles import WORDS, mixed, shingle_hashes, word_hashes
 from pactum.llm.storage import stored
 
@@ -186,6 +187,6 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
-    leaks = _leaks(docs, benchmark).select(F.col("doc_id").alias("_doc_id"), F.col("row_key").alias("_row_key")).distinct()
-    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("_doc_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("_row_key")),
-                     "left_anti")
+    doc_id, key = unused(docs, "leak_doc_id"), unused(docs, "leak_key")
+    leaks = _leaks(docs, benchmark).select(F.col("doc_id").alias(doc_id), F.col("row_key").alias(key)).distinct()
+    return docs.join(leaks, F.col("doc_id").eqNullSafe(F.col(doc_id)) & F.xxhash64("text").eqNullSafe(F.col(key)), "left_anti")

@@ -97,13 +97,11 @@ class WordEncoder:
         ids, lengths = take_runs(np.concatenate([a, b]), ends(np.concatenate([n_a, n_b])), place)
         return ids, ends(lengths)
 
-    def word_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def word_lengths(self, lists: pa.ListArray, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of every word, and each text's first word with the total at the end.
 
-        Words are separated by ASCII white space; an empty one may stand at a text's ends.
+        Takes texts as ``split_words`` splits them.
         """
-        lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        words = lists.flatten().dictionary_encode()
         _, offsets = self._distinct(words.dictionary)
         bounds = lists.offsets.to_numpy().astype(np.int64)
         return np.diff(offsets)[words.indices.to_numpy()], bounds - bounds[0]

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactum.llm.arrays import slices
+from pactum.llm.columns import unused
 from pactum.llm.components import components
 from pactum.llm.shingles import WORDS, mixed, shingle_hashes, word_hashes
 from pactum.llm.storage import stored
@@ -49,6 +50,8 @@ BLOCK = 2048
 FILTER_BITS = 1 << 23
 
 _BAND_COLUMNS = [f"band{i}" for i in range(BANDS)]
+# A text's digest, its number of words, and a number per band.
+SIGNATURE = ["text1", "text2", "n_words", *_BAND_COLUMNS]
 _HASH_BITS = np.uint64(44)
 
 
@@ -103,16 +106,19 @@ def band_keys(registers: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(lanes).view("<i8")
 
 
+def sign(words: np.ndarray, starts: np.ndarray) -> list[pa.Array]:
+    """The ``SIGNATURE`` columns of each text, given its hashed words."""
+    bands = band_keys(signatures(*shingle_hashes(words, starts)))
+    data, bounds = words.tobytes(), (starts * 8).tolist()
+    digests = np.frombuffer(b"".join(
+        hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(bounds, bounds[1:])), "<i8").reshape(-1, 2)
+    return [pa.array(np.ascontiguousarray(c)) for c in (*digests.T, np.diff(starts), *bands.T)]
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=8 << 20):
-        words, starts = word_hashes(batch.column(1))
-        bands = band_keys(signatures(*shingle_hashes(words, starts)))
-        data, bounds = words.tobytes(), (starts * 8).tolist()
-        digests = np.frombuffer(b"".join(
-            hashlib.blake2b(data[a:b], digest_size=16).digest() for a, b in zip(bounds, bounds[1:])), "<i8").reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), *(pa.array(np.ascontiguousarray(c)) for c in (*digests.T, np.diff(starts), *bands.T))],
-            names=["doc_id", "text1", "text2", "n_words", *_BAND_COLUMNS])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *sign(*word_hashes(batch.column("text")))],
+                                         names=["doc_id", "row_key", *SIGNATURE])
 
 
 def bags(keys: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
@@ -243,34 +249,60 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def duplicate_classes(docs: DataFrame) -> DataFrame:
-    """The near-duplicate class of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+def linked_texts(signed: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Which different texts are near copies of each other.
 
-    Returns ``doc_id`` and ``class_id``, the smallest id in the class. Null
-    texts count as empty, and texts without words are copies of each other.
-    A row that repeats an id gets the class of its own text; a row without an
-    id gets a null class.
+    ``signed`` holds the ``row_key``, ``doc_id`` and ``SIGNATURE`` of every
+    row, ``rows`` its ``row_key`` and ``text``. Returns the texts (``text1``,
+    ``text2``, their ``node`` and ``first`` row), and the ``component`` of
+    each ``node`` that has near copies.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    kept = docs.where(F.col("doc_id").isNotNull())
-    longs = ", ".join(f"{c} long" for c in _BAND_COLUMNS)
-    signed = stored(kept.mapInArrow(_sign, f"doc_id long, text1 long, text2 long, n_words long, {longs}"), "near-signed")
-    # One node per text: its smallest id stands for all exact copies.
+    # One node per text, named by one of its rows: it stands for all exact copies.
     texts = stored(signed.groupBy("text1", "text2").agg(
-        F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("n_words", *_BAND_COLUMNS))), "near-texts")
+        F.min("row_key").alias("node"), F.min(F.struct("doc_id", "row_key")).alias("first"),
+        *(F.first(c).alias(c) for c in ("n_words", *_BAND_COLUMNS))), "near-texts")
     members = texts.where("n_words > 0").select(
         "node", "n_words", F.posexplode(F.array(*_BAND_COLUMNS)).alias("band", "key"))
     members = stored(_with_hubs(members), "near-hubs")
-    bodies = stored(_bodies_of(members.select("node").distinct(), kept.withColumnRenamed("doc_id", "node")), "near-bodies")
+    bodies = stored(_bodies_of(members.select("node").distinct(), rows.withColumnRenamed("row_key", "node")), "near-bodies")
     to_hub = members.where((F.col("node") != F.col("hub")) & _similar_size(F.col("n_words"), F.col("hub_words")))
     links = stored(_links(to_hub.select(F.col("node").alias("a"), F.col("hub").alias("b")), bodies), "near-links")
     blocks = _blocks(_labelled(members.select("band", "key", "node"), components(links)))
     more = blocks.join(texts.select("node", *_BAND_COLUMNS), "node").join(bodies, "node") \
         .groupBy("band", "key", "block1", "block2").applyInArrow(_link_classes, "a long, b long")
     labels = components(links.union(more))
-    copies = signed.select("doc_id", "text1", "text2").join(texts.select("text1", "text2", "node"), ["text1", "text2"])
-    return _labelled(copies, labels).select("doc_id", F.col("component").alias("class_id")) \
-        .union(docs.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long")))
+    return texts.select("text1", "text2", "node", "first"), \
+        labels.union(labels.select(F.col("component").alias("node"), "component").distinct())
+
+
+def row_key() -> Column:
+    """A hash that tells apart rows of different id or text; equal rows share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
+def _classes(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``row_key`` of each row that has an id, with those of the ``first`` row of its class."""
+    rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row_key"), "text")
+    longs = ", ".join(f"{c} long" for c in SIGNATURE)
+    signed = stored(rows.mapInArrow(_sign, f"doc_id long, row_key long, {longs}"), "near-signed")
+    texts, components_ = linked_texts(signed, rows.select("row_key", "text"))
+    linked = components_.join(texts.select("node", "first"), "node")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("class_first"))
+    linked = linked.join(firsts, "component").select("node", "class_first")
+    return signed.select("doc_id", "row_key", "text1", "text2").join(texts, ["text1", "text2"]).join(linked, "node", "left") \
+        .select("doc_id", "row_key", F.coalesce("class_first", "first").alias("first"))
+
+
+def duplicate_classes(docs: DataFrame) -> DataFrame:
+    """The near-duplicate class of every row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
+
+    Returns ``doc_id`` and ``class_id``, the smallest id in the class. Null
+    texts count as empty, and texts without words are copies of each other.
+    A row that repeats an id gets the class of its own text; a row without an
+    id gets a null class.
+    """
+    return _classes(docs).select("doc_id", F.col("first.doc_id").alias("class_id")) \
+        .union(docs.where("doc_id IS NULL").select(F.lit(None).cast("long"), F.lit(None).cast("long")))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -278,7 +310,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Rows without an id stay. Of rows that repeat an id and text, one stays.
     """
-    kept = stored(duplicate_classes(docs).where("doc_id = class_id").select("doc_id").distinct(), "near-kept")
-    key = F.xxhash64("text")
-    named = docs.join(kept, "doc_id", "left_semi").withColumn("_key", key).dropDuplicates(["doc_id", "_key"]).drop("_key")
-    return named.select(*docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    key = unused(docs, "key")
+    kept = stored(_classes(docs).where("row_key = first.row_key").select(F.col("row_key").alias(key)).distinct(), "near-kept")
+    named = docs.where("doc_id IS NOT NULL").withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key])
+    return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))

@@ -13,7 +13,6 @@ packed independently: a source or cluster of any size spreads over all.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
@@ -24,8 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pactum.llm.arrays import slices
+from pactum.llm.arrays import ends, slices
 from pactum.llm.encoding import word_encoder
+from pactum.llm.near_duplicates import SIGNATURE, linked_texts, row_key, sign
+from pactum.llm.shingles import hashed_words, split_words
+from pactum.llm.storage import stored
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -35,25 +37,22 @@ DOCS_PER_SHARD = 20_000
 # Sources or clusters that share a bit are kept apart as if they were one.
 BITMAP_BITS = 1024
 
-_WORD = re.compile(r"[^\t-\r ]+")
-
-
 def cut_word(word: str, tokenizer: Tokenizer, room: int) -> Iterator[tuple[int, int]]:
     """End and tokens of the parts of a long word, cut between its tokens so that each has at most ``room``.
 
     A part alone may split into other tokens than within the word, so each is
     encoded again and shortened until it fits.
     """
-    ends = [end for _, end in tokenizer.encode(word, add_special_tokens=False).offsets]
+    cuts = [end for _, end in tokenizer.encode(word, add_special_tokens=False).offsets]
     start = 0
     while start < len(word):
-        last = bisect_right(ends, start) + room - 1
-        end = ends[last] if last < len(ends) - 1 else len(word)
+        last = bisect_right(cuts, start) + room - 1
+        end = cuts[last] if last < len(cuts) - 1 else len(word)
         while (n := len(tokenizer.encode(word[start:end], add_special_tokens=False).ids)) > room:
             if end == start + 1:
                 raise ValueError(f"a single character has {n} tokens, more than the {room} that fit")
-            last = min(last, len(ends)) - (n - room)
-            end = max(start + 1, min(end - 1, ends[max(last, 0)]))
+            last = min(last, len(cuts)) - (n - room)
+            end = max(start + 1, min(end - 1, cuts[max(last, 0)]))
         yield end, n
         start = end
 
@@ -63,30 +62,49 @@ def cut(text: str, lengths: np.ndarray, room: int, tokenizer: Tokenizer) -> Iter
 
     Texts are cut between words, and within a word only if it is longer than that.
     """
-    start = end = total = 0
-    for word, n in zip(_WORD.finditer(text), lengths.tolist(), strict=True):
-        if total and total + n > room:
+    starts, stops = word_places(text)
+    sums = ends(lengths)
+    start = end = total = word = 0
+    while word < len(lengths):
+        # All words up to here still fit.
+        last = int(np.searchsorted(sums, sums[word] + room - total, "right")) - 1
+        if last > word:
+            end, total, word = int(stops[last - 1]), total + int(sums[last] - sums[word]), last
+            continue
+        if total:
             yield start, end, total
-            start, total = word.start(), 0
-        if n > room:
-            for stop, n in cut_word(word[0], tokenizer, room):
+            start, total = int(starts[word]), 0
+        if lengths[word] > room:
+            first = int(starts[word])
+            for stop, n in cut_word(text[first:int(stops[word])], tokenizer, room):
                 if total:
                     yield start, end, total
                     start = end
-                end, total = word.start() + stop, n
-        else:
-            end, total = word.end(), total + n
+                end, total = first + stop, n
+            word += 1
     yield start, len(text), total
 
 
-def _cutter(tokenizer_path: str, capacity: int, with_text: bool):
-    """Task function: the pieces of each document, each with one token more for its end."""
+def word_places(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and stop, in code points."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    gap = np.concatenate([[True], (data == 32) | ((data >= 9) & (data <= 13)), [True]])
+    points = ends((data & 0xC0) != 0x80)
+    return points[np.flatnonzero(gap[:-1] & ~gap[1:])], points[np.flatnonzero(~gap[:-1] & gap[1:])]
+
+
+def _cutter(tokenizer_path: str, capacity: int, with_text: bool, signed: bool):
+    """Task function: the pieces of each document, each with one token more for its end.
+
+    If ``signed``, a document's first piece also has its signature, and all its pieces the text's digest.
+    """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
-        for batch in slices(batches, max_bytes=12 << 20):
+        for batch in slices(batches, max_bytes=8 << 20):
             texts = batch.column("text")
-            lengths, bounds = encoder.word_lengths(texts)
+            split = split_words(texts)
+            lengths, bounds = encoder.word_lengths(*split)
             totals = np.diff(np.concatenate([[0], np.cumsum(lengths)])[bounds])
             chars = pc.fill_null(pc.utf8_length(texts), 0).to_numpy()
             rows, parts = [], []
@@ -103,6 +121,10 @@ def _cutter(tokenizer_path: str, capacity: int, with_text: bool):
             places = {"start": pa.array(start, pa.int64()), "end": pa.array(end, pa.int64()), "n_tokens": pa.array(n, pa.int64())}
             if with_text:
                 places["text"] = pa.concat_arrays([texts, pa.array(parts, texts.type)]).take(pa.array(part))
+            if signed:
+                first = pa.array([None if at else row for row, at in zip(i, start, strict=True)], pa.int64())
+                for name, values in zip(SIGNATURE, sign(*hashed_words(*split)), strict=True):
+                    places[name] = values.take(pa.array(i) if name == "text1" else first)
             yield pa.RecordBatch.from_arrays([*columns.columns, *places.values()], names=[*columns.schema.names, *places])
 
     return pieces
@@ -175,15 +197,15 @@ def _packer(capacity: int):
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS,
-                   cluster: Column | None = None, with_text: bool = True, classes: DataFrame | None = None) -> DataFrame:
+                   cluster: Column | None = None, with_text: bool = True, near_copies: bool = False) -> DataFrame:
     """Pack ``docs`` (``doc_id``, ``text``, ``source``) into sequences of at most ``capacity`` tokens.
 
     One row per piece: its ``sequence_id`` and ``position``, ``doc_id``, the
     piece's ``start`` and ``end`` in the text (code points), its tokens with
     one for the end of a piece, and with ``with_text`` its text. ``cluster`` is
     an integer column that equals in duplicates; without it, equal texts are.
-    ``classes`` (``cluster``, ``class_id``) names clusters that count as one,
-    each once; those it lacks stay by themselves.
+    With ``near_copies``, near duplicates are found first and are the
+    clusters; their texts are signed in the pass that counts their tokens.
     Null texts are empty pieces. Rows without a source conflict by cluster
     only, and each repeated row is packed.
     """
@@ -192,13 +214,20 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENC
         F.col("doc_id").cast("long").alias("doc_id"), "text",
         F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(max(n_shards, 1))).alias("shard"),
         F.when(F.col("source").isNotNull(), F.xxhash64("source")).alias("source_key"),
-        (F.xxhash64("text") if cluster is None else cluster.cast("long")).alias("cluster"))
+        row_key().alias("cluster") if near_copies else F.xxhash64("text").alias("cluster") if cluster is None
+        else cluster.cast("long").alias("cluster"))
     text = ", text string" if with_text else ""
     places = "doc_id long, start long, end long, n_tokens long" + text
-    pieces = docs.select("shard", "source_key", "cluster", "doc_id", "text") \
-        .mapInArrow(_cutter(tokenizer_path, capacity, with_text), f"shard long, source_key long, cluster long, {places}")
-    if classes is not None:
-        pieces = pieces.join(classes, "cluster", "left").withColumn("cluster", F.coalesce("class_id", "cluster")) \
-            .select(*pieces.columns)
+    signature = "".join(f", {c} long" for c in SIGNATURE) if near_copies else ""
+    pieces = docs.select("shard", "source_key", "cluster", "doc_id", "text").mapInArrow(
+        _cutter(tokenizer_path, capacity, with_text, near_copies), f"shard long, source_key long, cluster long, {places}{signature}")
+    if near_copies:
+        columns = [c for c in pieces.columns if c not in SIGNATURE]
+        pieces = stored(pieces, "signed-pieces")
+        signed = pieces.where("n_words IS NOT NULL").select(F.col("cluster").alias("row_key"), "doc_id", *SIGNATURE)
+        texts, linked = linked_texts(signed, docs.select(F.col("cluster").alias("row_key"), "text"))
+        linked = texts.join(linked, "node").groupBy("text1").agg(F.min("component").alias("component"))
+        # A text without near copies is its own cluster.
+        pieces = pieces.join(linked, "text1", "left").withColumn("cluster", F.coalesce("component", "text1")).select(*columns)
     return pieces.repartition("shard").sortWithinPartitions("shard", F.desc("n_tokens"), "doc_id", "start", "cluster") \
         .mapInArrow(_packer(capacity), f"sequence_id long, position long, {places}")

@@ -209,6 +209,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     hits = stored(_with_spans(docs).where("spans != ''").select("doc_id", "row_key", F.col("spans").alias("_spans"))
                   .dropDuplicates(["doc_id", "row_key"]), "pii-hits")
-    return _join_rows(docs.withColumn("row_key", _row_key()), hits) \
-        .withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_masked("text", "_spans"))) \
-        .select(*docs.columns)
+    # In a struct, other columns can't clash with the helpers'.
+    rows = docs.select("doc_id", "text", F.struct(*docs.columns).alias("doc"), _row_key())
+    hidden = F.col("doc").withField("text", _masked("text", "_spans"))
+    return _join_rows(rows, hits).select(F.when(F.col("_spans").isNull(), F.col("doc")).otherwise(hidden).alias("doc")).select("doc.*")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pactum.llm.arrays import ends, slices
+from pactum.llm.columns import unused
 from pactum.llm.shingles import word_hashes
 from pactum.llm.storage import stored
 
@@ -164,18 +165,18 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, n_docs: int = TRAINI
     return fit(counts, ends(rows["counts"].map(len).to_numpy(np.int64) // 32), rows["quality"].to_numpy(np.int64))
 
 
-def _scorer(model: QualityModel):
+def _scorer(model: QualityModel, column: str):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=8 << 20):
             scores = model.score(*line_counts(batch.column("text")))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, "_score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, column])
 
     return score
 
 
-def _scored(docs: DataFrame, model: QualityModel) -> DataFrame:
+def _scored(docs: DataFrame, model: QualityModel, column: str) -> DataFrame:
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(_scorer(model), f"{schema}, _score double")
+    return docs.mapInArrow(_scorer(model, column), f"{schema}, {column} double")
 
 
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -183,9 +184,10 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     One row per input row. Null and blank texts score the share of good documents among the labels.
     """
-    return _scored(docs.select("doc_id", "text"), model).select("doc_id", F.col("_score").alias("score"))
+    return _scored(docs.select("doc_id", "text"), model, "score").select("doc_id", "score")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs`` that score at least ``min_score``, as they are."""
-    return _scored(docs, model).where(F.col("_score") >= min_score).select(*docs.columns)
+    score = unused(docs, "score")
+    return _scored(docs, model, score).where(F.col(score) >= min_score).select(*docs.columns)

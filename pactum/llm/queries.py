@@ -67,12 +67,7 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """``documents`` packed into training sequences that mix sources and hold no two near copies."""
-    docs = read_table(spark, sf_dir, "documents")
-    # Rows without an id, or with the id of another text, have a key of their own too.
-    key = F.xxhash64(F.col("doc_id").cast("long"), "text")
-    classes = duplicate_classes(docs.select(key.alias("doc_id"), "text")).where("doc_id != class_id") \
-        .select(F.col("doc_id").alias("cluster"), "class_id").distinct()
-    return pack_documents(docs, tokenizer_path(), cluster=key, with_text=False, classes=classes)
+    return pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_path(), with_text=False, near_copies=True)
 
 
 def chat_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

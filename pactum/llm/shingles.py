@@ -27,17 +27,28 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def split_words(texts: pa.Array) -> tuple[pa.ListArray, pa.DictionaryArray]:
+    """Each text's words, and all words in a row with every different one stored once.
+
+    Splitting leaves an empty word before leading and after trailing white space.
+    """
+    lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    return lists, lists.flatten().dictionary_encode()
+
+
+def hashed_words(lists: pa.ListArray, words: pa.DictionaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The split words as hashes, without empty ones, and each text's start with the total at the end."""
+    known = pc.utf8_lower(words.dictionary).to_pandas().to_numpy(object)
+    codes = words.indices.to_numpy()
+    hashes = pd.util.hash_array(known, categorize=False)[codes] if len(known) else np.zeros(0, np.uint64)
+    full = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[codes]
+    owner = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))[full]
+    return hashes[full], ends(np.bincount(owner, minlength=len(lists)))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The words of all texts in a row as hashes, and each text's start with the total at the end."""
-    lists = pc.ascii_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-    lengths = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-    words = lists.flatten().dictionary_encode()
-    known = words.dictionary.to_pandas().to_numpy(object)
-    hashes = pd.util.hash_array(known, categorize=False)[words.indices.to_numpy()] if len(known) else np.zeros(0, np.uint64)
-    # Splitting leaves an empty word before leading and after trailing white space.
-    full = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[words.indices.to_numpy()]
-    owner = np.repeat(np.arange(len(texts)), lengths)[full]
-    return hashes[full], ends(np.bincount(owner, minlength=len(texts)))
+    return hashed_words(*split_words(texts))
 
 
 def shingle_hashes(words: np.ndarray, starts: np.ndarray, size: int = WORDS) -> tuple[np.ndarray, np.ndarray]:

@@ -92,6 +92,16 @@ def test_odd_rows(spark):
     assert N.duplicate_classes(df.limit(0)).collect() == []
 
 
+def test_a_repeated_id_does_not_join_its_texts(spark):
+    rng = random.Random(9)
+    a, b = _text(rng, 90), _text(rng, 90)
+    rows = [(1, a), (5, a + " more"), (5, b), (6, b), (7, _text(rng, 20))]
+    df = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, key string, row_key int")
+    assert sorted((r.doc_id, r.class_id) for r in N.duplicate_classes(df).collect()) == [(1, 1), (5, 1), (5, 5), (6, 5), (7, 7)]
+    kept = N.drop_near_duplicates(df)
+    assert kept.columns == df.columns and sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([rows[0], rows[2], rows[4]])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 108)] + [(7, i) for i in range(40, 60)] + [(5, 5), (59, 3)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
