@@ -1,10 +1,15 @@
+import hashlib
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pactum.functions.text import normalise_ws, strip_ws, words
-from pactum.operators import chunking, corpus, generation, neural, predictions, qa
-from pactum.operators.backends import HashingTokenizer
+from pactum.operators import chunking, corpus, generation, neural, predictions, qa, splits
+from pactum.operators.backends import ExtractiveChat, HashingTokenizer, OverlapReader
 from pactum.plans import corpus_jobs, extraction_jobs, search_jobs
+from pactum.session import run_dir
+from pactum.sources.tables import SCHEMAS
 
 
 @pytest.mark.parametrize("n, expected", [
@@ -137,11 +142,67 @@ def test_chat_failures_stay_errors(spark):
     assert got[2] == (None, None) and got[3] == ("ok", None)
 
 
-@pytest.mark.parametrize("name", ["tokenize_heads", "classify_with_model", "decode_spans",
-                                  "extract_spans_with_qa_model", "extract_clauses_with_chat_model"])
-def test_model_jobs_run(spark, sf001, name):
-    df = getattr(extraction_jobs, name)(spark, sf001)
-    assert df.count() >= 0
+def _judged(gold, predicted):
+    """The substring rule in plain Python."""
+    if gold == "NOT FOUND":
+        return "NOT FOUND" in predicted.upper()
+    return gold.strip() in predicted or predicted.strip() in gold
+
+
+def test_chat_model_quotes_are_judged(spark, sf001):
+    key = lambda r: (r.article_id, r.para_pos, r.qa_pos)
+    pairs = {key(r): r for r in corpus_jobs.select_evaluation_pairs(spark, sf001).collect()}
+    asked = {key(r): r.user_message for r in corpus_jobs.extraction_prompts(spark, sf001).collect()}
+    got = extraction_jobs.extract_clauses_with_chat_model(spark, sf001).collect()
+    assert {key(r) for r in got} == set(pairs) == set(asked) and got
+    for r in got:
+        assert r.predicted == ExtractiveChat().complete([{"role": "user", "content": asked[key(r)]}])
+        assert r.correct == _judged(pairs[key(r)].gold, r.predicted)
+    assert len({r.correct for r in got}) == 2
+
+
+class FirstTokenReader(OverlapReader):
+    """Answers with the first two tokens of every context."""
+
+    def spans(self, input_ids, q):
+        start, end = np.zeros(len(input_ids)), np.zeros(len(input_ids))
+        start[q + 3] = end[min(q + 4, len(input_ids) - 2)] = 1
+        return start, end
+
+
+def test_reader_answers_are_quotes_and_judged(spark, sf001):
+    key = lambda r: (r.article_id, r.para_pos, r.qa_pos)
+    pairs = {key(r): r for r in corpus_jobs.select_evaluation_pairs(spark, sf001).collect()}
+    got = extraction_jobs.extract_spans_with_qa_model(spark, sf001, reader=FirstTokenReader()).collect()
+    assert {key(r) for r in got} == set(pairs) and got
+    for r in got:
+        pair = pairs[key(r)]
+        assert r.predicted != "NOT FOUND" and pair.context.lstrip().startswith(r.predicted.lstrip())
+        assert r.correct == _judged(pair.gold, r.predicted)
+
+
+def test_encoder_labels_held_out_contracts(spark):
+    rows = [(f"{corpus_} {i} {kind} Agreement", f"{corpus_}/a.json", f"this {kind} text")
+            for corpus_ in ("main", "heldout") for kind in ("Supply", "License") for i in range(5)]
+    data_dir = run_dir(spark, "encoder-test")
+    spark.createDataFrame([(i, source, i, title, [(text, [])]) for i, (title, source, text) in enumerate(rows)],
+                          SCHEMAS["corpus_articles"]).write.parquet(f"{data_dir}/corpus_articles.parquet")
+    got = extraction_jobs.classify_with_model(spark, data_dir).collect()
+    assert len(got) == 10 and all(r.predicted_type == r.contract_type for r in got)
+    heads = extraction_jobs.tokenize_heads(spark, data_dir).collect()
+    assert len(heads) == 10 and all(len(r.input_ids) == 512 for r in heads)
+
+
+@pytest.mark.parametrize("last_range", [2, 10_000])
+def test_holdout_takes_the_first_fifth_by_hash(spark, monkeypatch, last_range):
+    monkeypatch.setattr(splits, "LAST_RANGE", last_range)
+    keys = [(i, i % 3) for i in range(1201)]
+    df = spark.createDataFrame([(*k, "context") for k in keys], "a int, b int, text string")
+    ranked = sorted(keys, key=lambda k: hashlib.md5(f"42:{k[0]}:{k[1]}".encode()).hexdigest())
+    got = splits.hashed_holdout(df, ["a", "b"])
+    assert {(r.a, r.b) for r in got.where("split = 'validation'").collect()} == set(ranked[:241])
+    assert got.count() == len(keys) and "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert splits.hashed_holdout(df.limit(0), ["a", "b"]).collect() == []
 
 
 @pytest.mark.parametrize("job", [search_jobs.chat_completions, extraction_jobs.decode_spans])
