@@ -2,14 +2,20 @@
 
 For every benchmark item, windows of the item's own length slide over the
 documents word by word. A window and an item have a 64-bit SimHash of their
-words; those within ``RADIUS`` bits are candidates. The fingerprint is cut
-into four blocks: if all four differed in more than a quarter of the radius,
-the sum would exceed it, so a table per block of all values that near to an
-item's block misses nothing within the radius. Candidates are confirmed by
-the weighted Jaccard similarity of their five-word shingles.
+five-word shingles; those within ``RADIUS`` bits are candidates. The
+fingerprint is cut into four blocks: if all four differed in more than a
+quarter of the radius, the sum would exceed it, so a table per block of all
+values that near to an item's block misses nothing within the radius.
+Candidates are confirmed by the weighted Jaccard similarity of their shingles.
+
+A similarity of 0.8 leaves an angle between two bags of shingles whose cosine
+is 8/9 or more, whatever their sizes. Each bit then differs with a chance of at
+most 0.151, so 10 bits do on average, and more than ``RADIUS`` in about one
+window of 200,000.
 
 A similarity above zero needs a common shingle, so only windows around
-shingles that the benchmark holds are fingerprinted.
+shingles that the benchmark holds are fingerprinted. An item of fewer than
+five words is a single shingle, and found where its words stand in a row.
 """
 
 from __future__ import annotations
@@ -29,23 +35,25 @@ from pactum.llm.shingles import WORDS, mixed, shingle_hashes, word_hashes
 from pactum.llm.storage import stored
 
 SIMILARITY = 0.8
-RADIUS = 15
+RADIUS = 23
 BLOCKS, BLOCK_BITS = 4, 16
 # Benchmark words that are searched in one pass over the documents.
 WORDS_PER_PASS = 2_000_000
+# Words of a document whose windows are fingerprinted at once.
+PIECE = 1 << 15
 
 SCHEMA = "doc_id long, row_key long, item_id long, similarity double, start_word long, n_words long"
 _POPCOUNT = np.array([i.bit_count() for i in range(1 << BLOCK_BITS)], np.uint8)
 
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """One vote for or against each fingerprint bit per word."""
-    bits = np.unpackbits(mixed(words).view(np.uint8).reshape(-1, 8), axis=1)
+def _votes(keys: np.ndarray) -> np.ndarray:
+    """One vote for or against each fingerprint bit per shingle."""
+    bits = np.unpackbits(mixed(keys).view(np.uint8).reshape(-1, 8), axis=1)
     return bits.astype(np.int32) * 2 - 1
 
 
 def fingerprints(votes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """The SimHash of each window of ``size`` words, as its four blocks."""
+    """The SimHash of each window of ``size`` shingles, as its four blocks."""
     total = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(votes, 0, dtype=np.int32)])
     return np.packbits(total[starts + size] > total[starts], axis=1).view(np.uint16)
 
@@ -56,6 +64,18 @@ def bag_similarity(a: Counter, b: Counter) -> float:
     return shared / (a.total() + b.total() - shared)
 
 
+def _window_starts(places: np.ndarray, size: int, last: int) -> Iterator[np.ndarray]:
+    """Starts up to ``last`` of all windows of ``size`` shingles that hold one of ``places``, in order and in pieces."""
+    done = 0
+    for part in np.split(places, np.flatnonzero(np.diff(places // PIECE)) + 1):
+        low, high = max(int(part[0]) - size + 1, done), min(int(part[-1]), last) + 1
+        if low < high:
+            opened = np.bincount(np.maximum(part - size + 1, low) - low, minlength=high - low)[:high - low]
+            closed = np.bincount(np.maximum(part + 1, low) - low, minlength=high - low)[:high - low]
+            yield low + np.flatnonzero(np.cumsum(opened - closed))
+            done = high
+
+
 class BenchmarkIndex:
     """The items of one pass: their shingles, and per item length the fingerprint blocks."""
 
@@ -74,12 +94,18 @@ class BenchmarkIndex:
         values = np.arange(1 << BLOCK_BITS, dtype=np.uint16)
         for size in np.unique(self.sizes[self.sizes >= WORDS]).tolist():
             own = np.flatnonzero(self.sizes == size)
-            prints = np.concatenate([fingerprints(_votes(words[starts[i]:starts[i] + size]), np.zeros(1, int), size) for i in own])
+            prints = np.concatenate([fingerprints(_votes(keys[bounds[i]:bounds[i + 1]]), np.zeros(1, int), size - WORDS + 1) for i in own])
             near = np.zeros((BLOCKS, 1 << BLOCK_BITS), bool)
             for k in range(BLOCKS):
                 for block in np.unique(prints[:, k]):
                     near[k] |= _POPCOUNT[values ^ block] <= RADIUS // BLOCKS
             self.by_size[size] = own, prints, np.packbits(near, axis=1)
+        # Short items by their number of words and the hash of these.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for i in np.flatnonzero((self.sizes > 0) & (self.sizes < WORDS)).tolist():
+            size = int(self.sizes[i])
+            key = int(shingle_hashes(words[starts[i]:starts[i + 1]], np.array([0, size]), size)[0][0])
+            self.short.setdefault(size, {}).setdefault(key, []).append(int(self.ids[i]))
 
     def shared(self, keys: np.ndarray) -> np.ndarray:
         """The places of ``keys`` that are shingles of an item."""
@@ -94,10 +120,23 @@ class BenchmarkIndex:
         for k in range(BLOCKS):
             value = prints[:, k]
             hit |= (table[k][value >> 3] >> (7 - (value & 7)) & 1).astype(bool)
-        for w in np.flatnonzero(hit).tolist():
-            distance = _POPCOUNT[of_items ^ prints[w]].sum(1)
-            for i in np.flatnonzero(distance <= RADIUS).tolist():
-                yield w, int(own[i])
+        hit = np.flatnonzero(hit)
+        step = max(1, (1 << 20) // len(own))
+        for part in (hit[i:i + step] for i in range(0, len(hit), step)):
+            distance = _POPCOUNT[prints[part][:, None] ^ of_items].sum(2)
+            w, i = np.nonzero(distance <= RADIUS)
+            yield from zip(part[w].tolist(), own[i].tolist())
+
+    def search_short(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, int, float, int, int]]:
+        """Text, item, similarity, start and length of the first place of each item of fewer than five words."""
+        for size, items in self.short.items():
+            keys, bounds = shingle_hashes(words, starts, size)
+            at = np.flatnonzero(np.isin(keys, np.array(list(items), np.uint64)))
+            owner = np.searchsorted(bounds, at, "right") - 1
+            at, owner = (x[np.diff(starts)[owner] >= size] for x in (at, owner))
+            firsts = np.unique(np.stack([owner.astype(np.uint64), keys[at]]), axis=1, return_index=True)[1]
+            for d, place in zip(owner[firsts].tolist(), at[firsts].tolist()):
+                yield from ((d, item, 1.0, place - int(bounds[d]), size) for item in items[int(keys[place])])
 
     def search(self, words: np.ndarray, keys: np.ndarray, hits: np.ndarray) -> Iterable[tuple[int, float, int, int]]:
         """Item, similarity, start and length of the best window of each item in one document.
@@ -112,16 +151,18 @@ class BenchmarkIndex:
         best: dict[int, tuple[float, int, int]] = {}
         for size, places in wanted.items():
             length = min(size, len(words))
-            # Starts of all windows that hold a shared shingle.
-            places = np.unique(places)
-            starts = np.unique(np.clip(places[:, None] - np.arange(length - WORDS + 1), 0, len(words) - length))
-            for run in np.split(starts, np.flatnonzero(np.diff(starts) > length) + 1):
-                votes = _votes(words[run[0]:run[-1] + length])
-                for w, item in self.near(size, fingerprints(votes, run - run[0], length)):
-                    start = int(run[w])
-                    similarity = bag_similarity(self.bags[item], Counter(keys[start:start + length - WORDS + 1].tolist()))
-                    if similarity >= SIMILARITY and (item not in best or (-similarity, start) < (-best[item][0], best[item][1])):
-                        best[item] = similarity, start, length
+            n = length - WORDS + 1
+            for starts in _window_starts(np.unique(places), n, len(keys) - n):
+                for run in np.split(starts, np.flatnonzero(np.diff(starts) > n) + 1):
+                    votes = _votes(keys[run[0]:run[-1] + n])
+                    for w, item in self.near(size, fingerprints(votes, run - run[0], n)):
+                        # Windows come in order, so none after an equal one is better.
+                        if item in best and best[item][0] == 1:
+                            continue
+                        start = int(run[w])
+                        similarity = bag_similarity(self.bags[item], Counter(keys[start:start + n].tolist()))
+                        if similarity >= SIMILARITY and (item not in best or similarity > best[item][0]):
+                            best[item] = similarity, start, length
         return ((int(self.ids[i]), *found) for i, found in sorted(best.items()))
 
 
@@ -146,7 +187,7 @@ def _search(index):
             keys, bounds = shingle_hashes(words, starts)
             hits = items.shared(keys)
             owner = np.searchsorted(bounds, hits, "right") - 1
-            rows = []
+            rows = list(items.search_short(words, starts))
             for d in np.unique(owner).tolist():
                 own = words[starts[d]:starts[d + 1]]
                 if len(own) >= WORDS:
@@ -178,9 +219,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row per document and item with the best matching window: its
     similarity, first word and length. Documents are read once for every two
-    million words of benchmark and are never shuffled. Null texts and items
-    of fewer than five words match nothing; rows that repeat an id are
-    reported each.
+    million words of benchmark and are never shuffled. Null and empty texts and
+    items match nothing; rows that repeat an id are reported each.
     """
     return _leaks(docs, benchmark).drop("row_key")
 
