@@ -108,18 +108,36 @@ def is_der_key(data: bytes) -> bool:
     return tags[0] == 0x30 and data[parts[0][1]:parts[0][1] + 1] == b"\x06" and tags[1:] in ([0x03], [0x04])
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """Whether the bytes are an SSH key file or a blob of length-prefixed fields that fill it."""
-    if data.startswith(_SSH_MAGIC):
-        return True
-    fields, at = [], 0
-    while at < len(data):
+def _fields(data: bytes, at: int, most: int | None = None) -> tuple[list[bytes], int] | None:
+    """Length-prefixed fields from ``at`` on, up to ``most`` or the end, and where they end; None if one doesn't fit."""
+    fields = []
+    while at < len(data) and len(fields) != most:
         size = int.from_bytes(data[at:at + 4])
         if at + 4 + size > len(data):
-            return False
+            return None
         fields.append(data[at + 4:at + 4 + size])
         at += 4 + size
-    return len(fields) >= 2 and fields[0].startswith(_SSH_TYPES)
+    return fields, at
+
+
+def _is_public_blob(data: bytes) -> bool:
+    found = _fields(data, 0)
+    return found is not None and len(found[0]) >= 2 and found[0][0].startswith(_SSH_TYPES)
+
+
+def is_ssh_key(data: bytes) -> bool:
+    """Whether the bytes are an SSH key file or a blob of length-prefixed fields that fill it.
+
+    A file names its cipher and key derivation with its options, then holds
+    the number of keys, a blob for each and one field of private keys.
+    """
+    if not data.startswith(_SSH_MAGIC):
+        return _is_public_blob(data)
+    head = _fields(data, len(_SSH_MAGIC), 3)
+    if head is None or len(head[0]) < 3 or not head[0][0] or not head[0][1]:
+        return False
+    n, keys = int.from_bytes(data[head[1]:head[1] + 4]), _fields(data, head[1] + 4)
+    return keys is not None and n > 0 and len(keys[0]) == n + 1 and all(map(_is_public_blob, keys[0][:n])) and len(keys[0][n]) > 0
 
 
 def _unbase64(text: str, url_safe: bool = False) -> bytes:

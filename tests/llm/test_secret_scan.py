@@ -29,6 +29,15 @@ def _b64(value):
 TOKEN = f"{_b64({'alg': 'none', 'typ': 'JWT'})}.{_b64({'sub': 'made up'})}.c2lnbmF0dXJl"
 
 
+def _field(data):
+    return len(data).to_bytes(4) + data
+
+
+# An SSH key file made up for the test: no cipher, one public key, and bytes in place of the private one.
+SSH_FILE = b"openssh-key-v1\0" + _field(b"none") * 2 + _field(b"") + (1).to_bytes(4) + \
+    _field(_field(b"ssh-ed25519") + _field(b"p" * 32)) + _field(b"s" * 136)
+
+
 def _plain(text):
     """The base patterns as they are stated, with no shortcuts."""
     out = []
@@ -55,6 +64,7 @@ def test_base_spans_equal_the_stated_patterns(text):
     (base64.b64encode(PUBLIC).decode(), "key"),
     (PUBLIC.hex(), "key"),
     (base64.b64encode(b"\0\0\0\x07ssh-rsa\0\0\0\x03\1\0\1\0\0\0\x10" + b"k" * 16).decode(), "key"),
+    (base64.b64encode(SSH_FILE).decode(), "key"),
     (TOKEN, "signed"),
 ])
 def test_encoded_secrets_are_confirmed_by_structure(text, kind):
@@ -62,7 +72,8 @@ def test_encoded_secrets_are_confirmed_by_structure(text, kind):
 
 
 @pytest.mark.parametrize("text", [
-    base64.b64encode(PRIVATE[:-3]).decode(), base64.b64encode(b"0" * 60).decode(), "M" + "A" * 60,
+    base64.b64encode(PRIVATE[:-3]).decode(), base64.b64encode(b"0" * 60).decode(), base64.b64encode(b"openssh-key-v1\0" + b"garbage" * 9).decode(),
+    base64.b64encode(SSH_FILE[:-9]).decode(), "M" + "A" * 60,
     "eyJabc.eyJabc.abc", f"{_b64({'typ': 'x'})}.{_b64({'a': 1})}.abc", "30" * 20, ""])
 def test_lookalikes_are_not_reported(text):
     assert list(S.confirmed_spans(text)) == []
