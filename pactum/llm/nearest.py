@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pactum.llm.ordering import in_order
 from pactum.llm.storage import stored
 
 CURVES = 2
@@ -111,8 +112,8 @@ def _best(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
                     names=["node", "found"])
 
 
-# Blocks are numbered in key order; each curve's numbers start anew from a multiple of this.
-_CURVE_BLOCKS = 1 << 24
+# Blocks are numbered in key order; each curve's numbers are apart from the others' by this or more.
+_CURVE_BLOCKS = 1 << 40
 _FOUND = "node long, found array<struct<score: double, vec_id: long>>"
 
 
@@ -120,11 +121,17 @@ def _merged(found: DataFrame, k: int) -> DataFrame:
     return found.groupBy("node").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
 
 
-def _search_blocks(queries: DataFrame, members: DataFrame, parts: int, k: int) -> DataFrame:
-    """Best members for ``queries`` (``block``, ``node``, ``vector``), block by block, in ``parts`` groups of queries."""
+def _search_blocks(queries: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """Best members for ``queries`` (``block``, ``node``, ``vector``), block by block.
+
+    A block with many queries is searched by several tasks, each with a copy
+    of its members; one without queries is not moved at all.
+    """
+    visits = queries.groupBy("block").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).alias("parts"))
+    queries = queries.join(visits, "block").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    members = members.toDF(*members.columns).join(visits.toDF("block", "parts"), "block") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     search = lambda asked, x: _best(asked, x, k)
-    queries = queries.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(parts)))
-    members = members.toDF(*members.columns).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
     return _merged(queries.groupBy("block", "part").cogroup(members.groupBy("block", "part")).applyInArrow(search, _FOUND), k)
 
 
@@ -134,8 +141,8 @@ def _reach(curves: DataFrame, k: int, recall: float) -> int:
     sample = stored(asked.where("curve = 0").orderBy(F.xxhash64("node"), "node").limit(SAMPLE_QUERIES).select("node", "vector"), "nearest-sample")
     one = curves.where("NOT query AND curve = 0")
     last = one.agg(F.max("block")).first()[0] or 0
-    everywhere = sample.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(last))))
-    exact = _search_blocks(everywhere, one, 1, k).select("node", F.explode("found.vec_id").alias("id"))
+    everywhere = sample.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(last).cast("long"))))
+    exact = _search_blocks(everywhere, one, k).select("node", F.explode("found.vec_id").alias("id"))
     places = curves.where("NOT query").select("curve", "block", F.explode("ids").alias("id"))
     far = exact.join(places, "id").join(asked.select("node", "curve", F.col("block").alias("own")), ["node", "curve"]) \
         .groupBy("node", "id").agg(F.min(F.abs(F.col("block") - F.col("own"))).alias("far"))
@@ -162,18 +169,18 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20, recall: float = RECA
     ids = rows.select("vector", "vec_id").withColumn("place", F.row_number().over(first)).where(F.col("place") <= k + 1) \
         .groupBy("vector").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
     entries = stored(rows.groupBy("vector").agg(F.min("vec_id").alias("node"), F.max("asks").alias("asks")).join(ids, "vector"), "nearest-entries")
-    n, asking, longest = entries.agg(F.count("*"), F.count_if("asks"), F.max(F.aggregate(
-        "vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()
+    longest = entries.agg(F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))).first()[0]
     keyed = entries.mapInArrow(_placer(float(longest or 1) ** 0.5, seed),
                                f"curve int, key long, query boolean, node long, ids array<long>, vector {entries.schema['vector'].dataType.simpleString()}")
-    curves = stored(keyed.repartitionByRange(max(1, -(-n * CURVES // BLOCK_ROWS)), "curve", "key", "node")
-                    .withColumn("block", F.col("curve") * _CURVE_BLOCKS + F.spark_partition_id()), "nearest-curves")
+    # Blocks are equal runs of places, however Spark cuts the order into partitions.
+    curves = in_order(stored(keyed, "nearest-keys"), [F.col("curve"), F.col("key"), F.col("node"), F.col("query")], "nearest-curves") \
+        .withColumn("block", F.col("curve") * _CURVE_BLOCKS + F.floor(F.col("place") / BLOCK_ROWS)).drop("place")
     reach = _reach(curves, k + 1, recall)
     around = F.explode(F.sequence(F.col("block") - reach, F.col("block") + reach))
     members = curves.where("NOT query")
     asked = curves.where("query").select("node", "vector", around.alias("block")) \
         .join(members.select("block").distinct(), "block")
-    found = _search_blocks(asked, members, max(1, -(-asking // QUERIES_PER_TASK)), k + 1)
+    found = _search_blocks(asked, members, k + 1)
     own = rows.where("asks").select("vec_id", "vector").join(entries.select("vector", "node"), "vector").select(F.col("vec_id").alias("query_id"), "node")
     hits = F.slice(F.filter("found", lambda f: f["vec_id"] != F.col("query_id")), 1, k)
     return own.join(found, "node").select("query_id", F.posexplode(hits).alias("place", "hit")) \

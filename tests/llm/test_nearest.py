@@ -60,3 +60,17 @@ def test_few_vectors(spark):
     assert N.nearest(spark.createDataFrame([], schema), "true").collect() == []
     got = N.nearest(spark.createDataFrame([(0, [1.0, 0.0]), (1, [2.0, 1.0])], schema), "vec_id = 0").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 2.0)]
+
+
+def test_members_are_copied_only_for_the_queries_of_their_block(spark, monkeypatch):
+    monkeypatch.setattr(N, "QUERIES_PER_TASK", 10)
+    calls = spark.sparkContext.accumulator(0)
+    best = N._best
+    monkeypatch.setattr(N, "_best", lambda queries, members, k: calls.add(len(members)) or best(queries, members, k))
+    members = spark.createDataFrame([(b, b * 100 + i, [b * 100 + i], [float(i)]) for b in range(5) for i in range(20)],
+                                    "block long, node long, ids array<long>, vector array<float>")
+    queries = spark.createDataFrame([(0, i, [1.0]) for i in range(100)] + [(3, 500, [1.0])], "block long, node long, vector array<float>")
+    got = {r.node: [f.vec_id for f in r.found] for r in N._search_blocks(queries, members, 2).collect()}
+    assert got == {i: [19, 18] for i in range(100)} | {500: [319, 318]}
+    # Ten tasks for the hundred queries of the first block, one for the other.
+    assert calls.value == 11 * 20
