@@ -7,6 +7,7 @@ scores batches of ``batch_size`` rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -19,6 +20,29 @@ from pactum.functions.text import argmax
 from pactum.operators import qa
 
 CLS_ID, PAD_ID, SEP_ID = 0, 1, 2
+_SPACE = re.compile(r"\s")
+
+
+def first_ids(tokenizer, texts: list[str | None], n: int) -> list[list[int]]:
+    """The first ``n`` ids of each text, from as much of its beginning as that takes.
+
+    A beginning ends before white space, so it holds whole words; the
+    tokenizer must treat words apart from those after them, as all that
+    split texts at white space do. Beginnings that are too short grow fourfold.
+    """
+    texts = [t or "" for t in texts]
+    out: list[list[int]] = [[] for _ in texts]
+    left, size = list(range(len(texts))), 8 * n
+    while left:
+        heads = []
+        for i in left:
+            cut = _SPACE.search(texts[i], size)
+            heads.append(texts[i][:cut.start()] if cut else texts[i])
+        for i, ids in zip(left, tokenizer.encode(heads)):
+            out[i] = ids[:n]
+        left = [i for i, head in zip(left, heads) if len(out[i]) < n and len(head) < len(texts[i])]
+        size *= 4
+    return out
 
 
 def token_ids(df: DataFrame, text_col: str, tokenizer: Callable, out_col: str = "ids",
@@ -29,9 +53,8 @@ def token_ids(df: DataFrame, text_col: str, tokenizer: Callable, out_col: str =
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tok = tokenizer()
         for pdf in batches:
-            ids = tok.encode(pdf[text_col].tolist())
-            if max_tokens is not None:
-                ids = [x[:max_tokens] for x in ids]
+            texts = pdf[text_col].tolist()
+            ids = tok.encode(texts) if max_tokens is None else first_ids(tok, texts, max_tokens)
             yield pdf.assign(**{out_col: ids})
     return df.mapInPandas(run, schema)
 
