@@ -136,3 +136,30 @@ def test_exact_search_equals_brute_force_with_ties(spark, queries_per_group):
         order = sorted(range(len(vectors)), key=lambda i: (d[i], ids[i]))[:k]
         expected[rid] = [(rank + 1, ids[i], round(d[i], 9)) for rank, i in enumerate(order)]
     assert {k: sorted(v) for k, v in got.items()} == expected
+
+
+def _clustered(spark):
+    rng = np.random.default_rng(5)
+    vectors = [[float(v) for v in r] for r in np.repeat(rng.normal(size=(60, 4)), 5, axis=0).astype(np.float32)]
+    index = spark.createDataFrame([(f"c{i:03d}", "f", "t", v) for i, v in enumerate(vectors)],
+                                  "chunk_id string, filename string, contract_type string, embedding array<float>")
+    requests = spark.createDataFrame([(i, 7, vectors[i % 4]) for i in range(400)] + [(400, 7, None)],
+                                     "request_id long, n_results int, query_embedding array<float>")
+    return np.array(vectors), index, requests
+
+
+def test_requests_with_equal_queries_share_their_hits(spark):
+    vectors, index, requests = _clustered(spark)
+    # Chunks in several groups, each with some of a vector's copies.
+    asked, hits = search.shared_search(requests, index, search.build_cells(spark, index), members_per_group=40)
+    assert hits.count() == 7 and asked.count() == 401
+    first = asked.where("request_id = 8").join(hits, "qid").orderBy("rank").collect()
+    distance = ((vectors - vectors[0]) ** 2).sum(1)
+    assert [r.chunk_id for r in first] == [f"c{i:03d}" for i in np.argsort(distance, kind="stable")[:7]]
+
+
+def test_searches_are_exact_in_cells_that_have_not_settled(spark):
+    _, index, requests = _clustered(spark)
+    found = [sorted(map(tuple, search.search(requests, index, search.build_cells(spark, index, settled=settled)).collect()))
+             for settled in (False, True)]
+    assert found[0] == found[1] and len(found[0]) == 2800
