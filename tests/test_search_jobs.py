@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pactum.operators import search
+from pactum.operators import generation, search
 from pactum.operators.backends import HashingEmbedder
 from pactum.plans import search_jobs
 from pactum.session import run_dir
@@ -163,3 +163,12 @@ def test_searches_are_exact_in_cells_that_have_not_settled(spark):
     found = [sorted(map(tuple, search.search(requests, index, search.build_cells(spark, index, settled=settled)).collect()))
              for settled in (False, True)]
     assert found[0] == found[1] and len(found[0]) == 2800
+
+
+def test_requests_that_share_a_query_share_its_excerpt(spark):
+    asked = spark.createDataFrame([(1, 10, "a"), (2, 10, "b"), (3, 11, "c")], "request_id long, qid long, question string")
+    hits = spark.createDataFrame([(10, 2, "y", "g"), (10, 1, "x", "f")], "qid long, rank int, chunk_id string, filename string")
+    texts = spark.createDataFrame([("x", "one"), ("y", "two")], "chunk_id string, text string")
+    got = {r.request_id: (r.question, r.context, r.n_sources, r.sources) for r in generation.cited_contexts(asked, hits, texts, 2).collect()}
+    both = "\n[Source: f]\non\n\n[Source: g]\ntw\n"
+    assert got == {1: ("a", both, 2, ["f", "g"]), 2: ("b", both, 2, ["f", "g"]), 3: ("c", "", 0, [])}
