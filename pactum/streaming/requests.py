@@ -70,9 +70,12 @@ def start_answer_requests(stream: DataFrame, index: DataFrame, cells: search.Cel
     firsts = stream.dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        # Several steps read the batch; without the cache each would look up the ids already seen again.
+        batch = batch.persist()
         hits = search.search(batch, index, cells, exact=True, persist=False)
         hits.select("request_id", "rank", "chunk_id", "filename", "contract_type", "distance") \
             .write.mode("overwrite").parquet(f"{out_dir}/hits/batch_id={batch_id}")
+        batch.unpersist()
 
     writer = firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
