@@ -172,3 +172,20 @@ def test_requests_that_share_a_query_share_its_excerpt(spark):
     got = {r.request_id: (r.question, r.context, r.n_sources, r.sources) for r in generation.cited_contexts(asked, hits, texts, 2).collect()}
     both = "\n[Source: f]\non\n\n[Source: g]\ntw\n"
     assert got == {1: ("a", both, 2, ["f", "g"]), 2: ("b", both, 2, ["f", "g"]), 3: ("c", "", 0, [])}
+
+
+def _copies(monkeypatch, module):
+    """How many rows each meeting of two tables in ``module`` keeps in memory, over all blocks."""
+    counts, meet = [], module.meet
+    monkeypatch.setattr(module, "meet", lambda held, *rest: counts.append(held.count()) or meet(held, *rest))
+    return counts
+
+
+def test_chunks_are_copied_once_per_core_however_many_queries(spark, monkeypatch):
+    index = spark.createDataFrame([(f"c{i}", [float(i)]) for i in range(4)], "chunk_id string, embedding array<float>")
+    requests = spark.range(600_000).select(F.col("id").alias("request_id"), F.lit(1).alias("n_results"),
+                                           F.array((F.col("id") / 200_000).cast("float")).alias("query_embedding"))
+    copies = _copies(monkeypatch, search)
+    found = search.search(requests, index, search.build_cells(spark, index), extra_cols=())
+    assert found.count() == 600_000 and found.where("request_id = 450000").first().chunk_id == "c2"
+    assert copies == [4 * spark.sparkContext.defaultParallelism]
