@@ -189,3 +189,13 @@ def test_chunks_are_copied_once_per_core_however_many_queries(spark, monkeypatch
     found = search.search(requests, index, search.build_cells(spark, index), extra_cols=())
     assert found.count() == 600_000 and found.where("request_id = 450000").first().chunk_id == "c2"
     assert copies == [4 * spark.sparkContext.defaultParallelism]
+
+
+def test_texts_are_copied_once_per_core_however_many_hits(spark, monkeypatch):
+    asked = spark.range(30_000).select(F.col("id").alias("request_id"), F.greatest(F.col("id") - 20_000, F.lit(0)).alias("qid"))
+    hits = spark.range(10_000).select(F.col("id").alias("qid"), F.lit(1).alias("rank"), F.lit("x").alias("chunk_id"), F.lit("f").alias("filename"))
+    texts = spark.createDataFrame([("x", "one"), ("y", "two")], "chunk_id string, text string")
+    copies = _copies(monkeypatch, generation)
+    found = generation.cited_contexts(asked, hits, texts)
+    assert found.where("context = '\\n[Source: f]\\none\\n' AND n_sources = 1").count() == 30_000
+    assert copies == [2 * spark.sparkContext.defaultParallelism]
