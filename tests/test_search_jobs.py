@@ -199,3 +199,14 @@ def test_texts_are_copied_once_per_core_however_many_hits(spark, monkeypatch):
     found = generation.cited_contexts(asked, hits, texts)
     assert found.where("context = '\\n[Source: f]\\none\\n' AND n_sources = 1").count() == 30_000
     assert copies == [2 * spark.sparkContext.defaultParallelism]
+
+
+def test_stored_excerpts_take_little_more_room_than_those_of_one_request(spark, monkeypatch, tmp_path, sf001):
+    monkeypatch.setattr(search_jobs, "run_dir", lambda _, job: str(tmp_path / job))
+    asked = spark.range(2000).select(F.col("id").alias("request_id"), F.lit("q").alias("question"), F.lit(1).alias("n_sources"),
+                                     F.array(F.lit("f")).alias("sources"),
+                                     # Texts made up for the test, each too long for its copies to lie within 64 KB.
+                                     F.array_join(F.transform(F.sequence(F.lit(1), F.lit(2000)), lambda i: F.md5((i + F.col("id") % 2).cast("string"))), " ").alias("context"))
+    monkeypatch.setattr(search_jobs, "_contexts", lambda *_: asked.coalesce(1))
+    assert search_jobs.answer_requests_with_sources(spark, sf001).count() == 2000
+    assert sum(f.stat().st_size for f in (tmp_path / "request_contexts").glob("*.parquet")) < 5_000_000
