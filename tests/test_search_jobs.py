@@ -210,3 +210,10 @@ def test_stored_excerpts_take_little_more_room_than_those_of_one_request(spark,
     monkeypatch.setattr(search_jobs, "_contexts", lambda *_: asked.coalesce(1))
     assert search_jobs.answer_requests_with_sources(spark, sf001).count() == 2000
     assert sum(f.stat().st_size for f in (tmp_path / "request_contexts").glob("*.parquet")) < 5_000_000
+
+
+def test_recall_compares_hits_per_query(spark, monkeypatch, sf001):
+    expected = search_jobs.ann_recall(spark, sf001).where("k IS NULL").first()
+    assert expected.n_requests == search_jobs.search_requests(spark, sf001).select("request_id").distinct().count()
+    monkeypatch.setattr(search, "search", None)  # would copy the hits to every request
+    assert search_jobs.ann_recall(spark, sf001, n_probe=10**6).where("k IS NULL").first().mean_recall == 1
