@@ -1,7 +1,7 @@
 import random
 
 from pactum.operators.backends import HashingTokenizer
-from pactum.operators.neural import first_ids
+from pactum.operators.neural import first_ids, token_ids
 
 
 class Counting(HashingTokenizer):
@@ -28,3 +28,9 @@ def test_only_the_head_of_a_long_text_is_tokenised():
     tokenizer = Counting()
     assert len(first_ids(tokenizer, ["some words " * 100_000], 510)[0]) == 510
     assert tokenizer.seen < 5000
+
+
+def test_texts_are_replaced_by_their_ids(spark):
+    docs = spark.createDataFrame([("a", "one two three")], "filename string, text string")
+    ids = token_ids(docs, "text", HashingTokenizer(), max_tokens=2)
+    assert ids.columns == ["filename", "ids"] and ids.first().ids == HashingTokenizer().encode(["one two"])[0]
