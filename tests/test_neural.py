@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from pactum.operators import qa
 from pactum.operators.backends import HashingTokenizer
 from pactum.operators.neural import first_ids, token_ids
 
@@ -34,3 +37,14 @@ def test_texts_are_replaced_by_their_ids(spark):
     docs = spark.createDataFrame([("a", "one two three")], "filename string, text string")
     ids = token_ids(docs, "text", HashingTokenizer(), max_tokens=2)
     assert ids.columns == ["filename", "ids"] and ids.first().ids == HashingTokenizer().encode(["one two"])[0]
+
+
+def test_few_texts_have_their_offsets_at_a_time(spark):
+    def offsets(texts):
+        assert len(texts) <= 64
+        return [qa.token_offsets_of(text) for text in texts]
+
+    rows = spark.range(0, 200, 1, 1).select(F.concat(F.lit("one "), "id").alias("text"), F.array(F.lit(0)).alias("qa"), F.array(F.lit(4)).alias("at"))
+    found = rows.select("text", qa.locate_answers(offsets)("text", "qa", "at", "at").alias("o")).select("text", "o.*").collect()
+    assert len(found) == 200
+    assert all((r.begins, r.ends, r.h_ks, r.h_ke) == ([0, 4], [3, len(r.text)], [1], [1]) for r in found)
