@@ -1,10 +1,12 @@
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pactum.operators import qa
-from pactum.operators.backends import HashingTokenizer
-from pactum.operators.neural import first_ids, token_ids
+from pactum.operators.backends import HashingTokenizer, OverlapReader
+from pactum.operators.neural import first_ids, reader_scores, token_ids
 
 
 class Counting(HashingTokenizer):
@@ -48,3 +50,21 @@ def test_few_texts_have_their_offsets_at_a_time(spark):
     found = rows.select("text", qa.locate_answers(offsets)("text", "qa", "at", "at").alias("o")).select("text", "o.*").collect()
     assert len(found) == 200
     assert all((r.begins, r.ends, r.h_ks, r.h_ke) == ([0, 4], [3, len(r.text)], [1], [1]) for r in found)
+
+
+class Pairs:
+    """One batch of question pairs, and what a function makes of it."""
+    schema = StructType().add("article_id", "long").add("para_pos", "integer").add("qa_pos", "integer").add("question", "string").add("context", "string")
+    rows = pd.DataFrame([(i, 0, 0, "which word", f"this word {i}") for i in range(1000)], columns=schema.names)
+
+    def select(self, *_):
+        return self
+
+    def mapInPandas(self, run, _):
+        return list(run(iter([self.rows])))
+
+
+def test_few_windows_have_their_scores_at_a_time():
+    parts = reader_scores(Pairs(), HashingTokenizer(), OverlapReader())
+    assert max(map(len, parts)) <= 256
+    assert pd.concat(parts)["article_id"].tolist() == list(range(1000))
