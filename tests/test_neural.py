@@ -1,11 +1,14 @@
 import random
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pactum.operators import qa
-from pactum.operators.backends import HashingTokenizer, OverlapReader
+from pactum.operators.backends import HashingEmbedder, HashingTokenizer, OverlapReader
+from pactum.operators.generation import embed
 from pactum.operators.neural import first_ids, reader_scores, token_ids
 
 
@@ -68,3 +71,20 @@ def test_few_windows_have_their_scores_at_a_time():
     parts = reader_scores(Pairs(), HashingTokenizer(), OverlapReader())
     assert max(map(len, parts)) <= 256
     assert pd.concat(parts)["article_id"].tolist() == list(range(1000))
+
+
+class Texts:
+    """One batch of texts, and what a function makes of it."""
+    schema = StructType().add("id", "long").add("text", "string")
+    rows = pa.RecordBatch.from_pydict({"id": range(1000), "text": [None, *(f"text {i}" for i in range(1, 1000))]})
+
+    def mapInArrow(self, run, _):
+        return list(run(iter([self.rows])))
+
+
+def test_few_texts_are_embedded_at_a_time():
+    parts = embed(Texts(), "text", HashingEmbedder(8))
+    assert max(map(len, parts)) <= 256
+    found = pa.Table.from_batches(parts).to_pydict()
+    assert found["id"] == list(range(1000)) and found["text"] == Texts.rows.column("text").to_pylist()
+    assert np.allclose(found["embedding"], HashingEmbedder(8).embed(found["text"]))
