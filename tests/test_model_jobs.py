@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -100,6 +101,19 @@ def test_tfidf_weights_small_corpus(spark):
                    ("d2", "of"): 0.467351, ("d2", "of ray"): 0.467351, ("d2", "ray"): 0.467351}
 
 
+def test_terms_are_counted_within_each_document(spark, capsys):
+    docs = spark.createDataFrame([("d1", "Law law LAW applies"), ("d1", "no law"), ("d2", "a b"), ("d3", None), (None, "law")],
+                                 "filename string, text string")
+    counts = features.term_counts(docs)
+    got = {(r.filename, r.term): r.tf for r in counts.collect()}
+    assert got == {("d1", "law"): 4, ("d1", "applies"): 1, ("d1", "no"): 1, ("d1", "law law"): 2,
+                   ("d1", "law applies"): 1, ("d1", "no law"): 1, (None, "law"): 1}
+    # No task groups the terms of all its documents at once.
+    counts.explain()
+    keys = set(re.findall(r"Aggregate\(keys=\[(.*?)\]", capsys.readouterr().out))
+    assert keys and all(re.fullmatch(r"filename#\d+", k) for k in keys)
+
+
 def _toy_contracts(spark):
     # Made-up contract texts for a three-class fit.
     words = {"A": "licence royalty software grant", "B": "supply goods delivery price",
