@@ -160,6 +160,26 @@ def test_classifier_reaches_the_objective_optimum_and_reloads(spark, tmp_path):
     assert sum(a[f] == docs[f].contract_type for f in a) >= len(a) - 1
 
 
+def test_few_steps_fit_a_classifier_with_rare_terms(spark):
+    # Made-up texts: words that all contracts share, a few of their type, and one of their own.
+    rows = [(f"d{i}", " ".join(f"shared{(i * 7 + j) % 40}" for j in range(30)) + f" type{i % 3}x{i % 4} own{i}", f"T{i % 3}")
+            for i in range(240)]
+    train = spark.createDataFrame(rows, "filename string, text string, contract_type string")
+    few, many = (classifier.fit_type_classifier(train, tol=1e-6, max_iter=n).model for n in (30, 1000))
+    np.testing.assert_allclose(few.coefficientMatrix.toArray(), many.coefficientMatrix.toArray(), atol=2e-3)
+
+
+def test_vectors_hold_the_tfidf_weights(spark):
+    docs = spark.createDataFrame([("d1", "Law law LAW applies"), ("d2", "a law of x-ray"), ("d3", ""), ("d4", None)],
+                                 "filename string, text string")
+    counts = features.term_counts(docs)
+    vocab = features.fit_vocabulary(counts, 4, max_features=6)
+    expected = {(r.filename, r.term_id): r.weight for r in features.tfidf(counts, vocab).collect()}
+    vector = features.vectoriser(vocab)
+    got = {(r.filename, int(i)): w for r in docs.collect() for i, w in zip(*vector(r.text), strict=True)}
+    assert got == pytest.approx(expected) and len(got) > 6
+
+
 def test_cross_validation_vocabulary_excludes_held_out_terms(spark):
     from pactum.operators import splits
     train = _toy_contracts(spark).withColumn(
